@@ -41,7 +41,7 @@ def label_friend_games(top: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def users_with_recent(users: DataFrame, recent: DataFrame) -> DataFrame:
     """Users with at least one recently-played record, each once."""
-    return users.join(recent.select(F.col("steamid").alias("user_id")), "user_id", "left_semi")
+    return users.join(recent.select(F.col("steamid").alias("user_id")), "user_id", "left_semi").select(*users.columns)
 
 
 def attach_user_index(recent: DataFrame, index: DataFrame) -> DataFrame:
