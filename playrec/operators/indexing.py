@@ -56,3 +56,37 @@ def dense_index(
         index_col, (F.col("_off") + F.col(_POS)).cast("long")
     )
     return numbered.drop(_PID, _POS, "_off")
+
+
+def preceding_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out_col: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``out_col`` = the largest ``value`` of earlier rows of the same ``keys``.
+
+    Earlier means a smaller ``order``; the first row of a group gets NULL.
+    A group may be as large as the whole table, so no group goes to one
+    task: rows are range-partitioned on ``(*keys, order)`` and materialised,
+    each (group, range partition) block computes its own running maximum,
+    and the maxima of earlier blocks of the same group, from a table with
+    one row per block, are added through a broadcast join.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    sort_keys = [F.col(k) for k in keys] + [F.col(order)]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(n, *sort_keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    block = Window.partitionBy(*keys, _PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.max(value).over(block))
+    blocks = tagged.groupBy(*keys, _PID).agg(F.max(value).alias("_bmax"))
+    earlier = blocks.select(
+        *keys,
+        _PID,
+        F.max("_bmax").over(Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+    )
+    joined = local.join(F.broadcast(earlier), [*keys, _PID], "left")
+    return joined.withColumn(out_col, F.greatest("_local", "_earlier")).drop(_PID, "_local", "_earlier")

@@ -130,3 +130,82 @@ def read_topic(
         reader = reader.option("pathGlobFilter", glob)
     df = reader.json(topic_path(root, topic))
     return df.drop("partition") if "partition" in df.columns else df
+
+
+# ---------------------------------------------------------------- the message log and landed topics
+
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
+
+
+def message_stream(
+    spark: SparkSession,
+    source: KafkaTransport | str,
+    topics: list[str] | None = None,
+    starting: str = "earliest",
+    glob: str = "messages*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``topic, partition, offset, value, timestamp`` of every message, as a stream.
+
+    ``source`` is a Kafka cluster or a folder of Parquet files in the
+    message-log shape (matched by ``glob``).  ``starting`` is ``earliest``
+    or ``latest``; on a folder, ``latest`` skips every message whose offset
+    is at or below the highest one of its topic partition when the stream
+    starts.
+    """
+    from playrec.schemas import MESSAGES
+
+    if isinstance(source, KafkaTransport):
+        reader = (
+            spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", source.bootstrap_servers)
+            .option("startingOffsets", starting)
+            .options(**source.options)
+        )
+        reader = reader.option("subscribe", ",".join(topics or list(TOPICS)))
+        return reader.load().select(*MESSAGE_COLUMNS)
+    reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(source).select(*MESSAGE_COLUMNS)
+    if topics:
+        stream = stream.where(F.col("topic").isin(topics))
+    if starting == "latest":
+        seen = (
+            spark.read.schema(MESSAGES)
+            .option("pathGlobFilter", glob)
+            .parquet(source)
+            .groupBy("topic", "partition")
+            .agg(F.max("offset").alias("_seen"))
+        )
+        # One row per topic partition: small, so it is broadcast to the stream.
+        stream = stream.join(F.broadcast(seen), ["topic", "partition"], "left").where(
+            F.col("_seen").isNull() | (F.col("offset") > F.col("_seen"))
+        ).drop("_seen")
+    return stream
+
+
+LANDED = T.StructType(
+    [
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+    ]
+)
+
+
+def landed_rows(messages: DataFrame) -> DataFrame:
+    """``topic, partition, offset, timestamp, line`` for messages with a value."""
+    return messages.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("line")
+    )
+
+
+def read_landed(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """``partition, offset, timestamp, line`` of a landed topic folder.
+
+    The folder is read at its root, so when a streaming sink wrote it only
+    files named in the sink's commit log are read.
+    """
+    return spark.read.schema(LANDED).parquet(topic_path(root, topic)).select("partition", "offset", "timestamp", "line")
