@@ -9,3 +9,12 @@ folder holding the tables.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run in executors (the pandas UDFs of the factor and
+# page operators) are shipped by value, so executors need no installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
