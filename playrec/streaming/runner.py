@@ -36,11 +36,12 @@ class SnapshotTable:
     """A table that each micro-batch replaces whole, safe to replay.
 
     Rows live in two slots, ``slot=0`` and ``slot=1``.  Batch ``n`` writes
-    slot ``n % 2`` from the state committed before it, then appends ``n`` to
-    ``_commits``.  A replayed batch rewrites the same slot from the same
-    earlier state, and readers only see a slot whose batch is committed, so
-    a stop at any point loses nothing and counts nothing twice.  Space stays
-    at two copies of the table.
+    slot ``n % 2`` from the state committed before it, then records ``n`` in
+    commit slot ``n % 2``.  The other slot keeps batch ``n - 1`` and its
+    commit untouched meanwhile, so a stop at any point leaves the previous
+    batch readable, and a replayed batch rewrites the same slot from the
+    same earlier state: nothing is lost and nothing counted twice.  Space
+    stays at two copies of the table and two one-row commit files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,10 +53,11 @@ class SnapshotTable:
 
     def committed(self, before: int | None = None) -> int | None:
         """The newest committed batch, or the newest one below ``before``."""
-        commits = f"{self.path}/_commits"
-        if not exists(self.spark, commits):
+        slots = [f"{self.path}/_commits/slot={s}" for s in (0, 1)]
+        present = [p for p in slots if exists(self.spark, p)]
+        if not present:
             return None
-        df = self.spark.read.parquet(commits)
+        df = self.spark.read.schema("batch long").parquet(*present)
         if before is not None:
             df = df.where(F.col("batch") < before)
         return df.agg(F.max("batch")).first()[0]
@@ -70,4 +72,5 @@ class SnapshotTable:
     def replace(self, df: DataFrame, batch: int) -> None:
         """Make ``df`` the table as of ``batch``."""
         df.withColumn("_batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(self._slot(batch))
-        self.spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(f"{self.path}/_commits")
+        commit = self.spark.createDataFrame([(batch,)], "batch long").coalesce(1)
+        commit.write.mode("overwrite").parquet(f"{self.path}/_commits/slot={batch % 2}")
