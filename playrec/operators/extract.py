@@ -230,9 +230,8 @@ def request_table(
     ends = {**DEFAULT_ENDPOINTS, **dict(endpoints or {})}
     pages = spark.range(1, n_pages + 1).select(F.lit("members").alias("kind"), F.col("id").cast("string").alias("key"))
     games = game_keys.where(F.col("key").isNotNull()).select(F.lit("app_detail").alias("kind"), "key")
-    kinds = spark.createDataFrame([(k,) for k in USER_KINDS], "kind string")
     users = user_ids.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("key")).distinct()
-    per_user = users.crossJoin(F.broadcast(kinds)).select("kind", "key")
+    per_user = users.select(F.explode(F.array(*[F.lit(k) for k in USER_KINDS])).alias("kind"), "key")
     bases = spark.createDataFrame(list(ends.items()), "kind string, base string")
     rows = pages.unionByName(games.distinct()).unionByName(per_user)
     return rows.join(F.broadcast(bases), "kind", "inner").select("kind", "key", F.concat("base", "key").alias("url"))
