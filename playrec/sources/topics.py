@@ -54,20 +54,24 @@ def record_json(df: DataFrame) -> Column:
 
 def messages_of(df: DataFrame, topic: str) -> DataFrame:
     """``topic, key, value``: one keyless UTF-8 JSON message per row."""
-    return df.select(
+    return lines_as_messages(df.select(record_json(df).alias("value")), topic)
+
+
+def lines_as_messages(lines: DataFrame, topic: str) -> DataFrame:
+    """``topic, key, value``: one keyless message per JSON text in ``value``."""
+    return lines.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
-        F.encode(record_json(df), "UTF-8").alias("value"),
+        F.encode(F.col("value"), "UTF-8").alias("value"),
     )
 
 
-def publish_topic(df: DataFrame, topic: str, transport: Transport) -> None:
-    """Send each row of ``df`` as one message on ``topic``.
+def send(msgs: DataFrame, topic: str, transport: Transport) -> None:
+    """Write ``topic, key, value`` messages of one topic to the transport.
 
     Messages leave in batches: each task opens one producer (Kafka) or
     writes one file (folder transport), never one connection per message.
     """
-    msgs = messages_of(df, topic)
     if isinstance(transport, KafkaTransport):
         (
             msgs.write.format("kafka")
@@ -79,6 +83,16 @@ def publish_topic(df: DataFrame, topic: str, transport: Transport) -> None:
         msgs.select("key", "value").write.mode("append").parquet(transport.topic_path(topic))
 
 
+def publish_topic(df: DataFrame, topic: str, transport: Transport) -> None:
+    """Send each row of ``df`` as one message on ``topic``."""
+    send(messages_of(df, topic), topic, transport)
+
+
+def publish_lines(lines: DataFrame, topic: str, transport: Transport) -> None:
+    """Send each stored JSON line (a ``value`` text column) as one message on ``topic``."""
+    send(lines_as_messages(lines, topic), topic, transport)
+
+
 def read_published(spark: SparkSession, transport: FileTransport, topic: str) -> DataFrame:
     """``topic, value`` (text) of every message published to a folder transport."""
     schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
