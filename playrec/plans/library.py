@@ -3,7 +3,7 @@ approximate owners and playtime quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from playrec.operators.aggregate import playtime_by_game
 from playrec.operators.dedup import dedup_rows
@@ -177,3 +177,68 @@ def playtime_quantiles_per_game(spark: SparkSession, root: str, accuracy: int =
         .agg(F.count("playtime_forever").alias("n_values"), quantiles.alias("q"))
         .select("appid", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+GENRES = T.ArrayType(T.StructType([T.StructField("id", T.StringType()), T.StructField("description", T.StringType())]))
+
+
+def game_genres(catalog: DataFrame) -> DataFrame:
+    """``steam_appid, genre``: each game's genre names from its catalog payload, each pair once.
+
+    Conflicting catalog rows of a game contribute the union of their genres;
+    payloads that are not JSON or carry no genre array give none.
+    """
+    listed = catalog.where(F.col("steam_appid").isNotNull()).select(
+        "steam_appid", F.from_json(F.get_json_object("payload", "$.genres"), GENRES).alias("g")
+    )
+    pairs = listed.select("steam_appid", F.explode("g").alias("e")).select(
+        "steam_appid", F.col("e.description").alias("genre")
+    )
+    return pairs.where(F.col("genre").isNotNull()).distinct()
+
+
+def genre_playtime_of(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``genre, n_games, owners, play_time`` over deduplicated libraries.
+
+    Library entries are first summed per (user, game); the join to the
+    genre pairs then carries one row per pair, and a second aggregation
+    per (genre, user) makes owner counting a plain count, not a distinct
+    over the whole join.  The genre table is catalog-sized; the planner
+    broadcasts it only when its measured size allows.
+    """
+    per_user_game = (
+        flatten_games(dedup_rows(owned), ["steamid"])
+        .where(F.col("appid").isNotNull())
+        .groupBy("steamid", "appid")
+        .agg(F.sum("playtime_forever").alias("pt"))
+    )
+    genres = game_genres(catalog).withColumnRenamed("steam_appid", "appid")
+    joined = per_user_game.join(genres, "appid", "inner")
+    games = joined.groupBy("genre").agg(F.count_distinct("appid").alias("n_games"))
+    users = (
+        joined.groupBy("genre", "steamid")
+        .agg(F.sum("pt").alias("pt"))
+        .groupBy("genre")
+        .agg(F.count("steamid").alias("owners"), F.sum("pt").alias("play_time"))
+    )
+    return games.join(users, "genre", "inner").select("genre", "n_games", "owners", "play_time")
+
+
+def genre_playtime(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog genre: games played, distinct owners and total lifetime playtime."""
+    t = Tables(spark, root)
+    return genre_playtime_of(t.user_owned_games, t.game_detail)
+
+
+GENRE_PLAYTIME_SQL = """
+WITH owned AS (SELECT DISTINCT * FROM user_owned_games),
+plays AS (SELECT steamid, g.appid AS appid, g.playtime_forever AS pt FROM owned, UNNEST(owned.games) AS u(g)
+          WHERE g.appid IS NOT NULL),
+listed AS (SELECT steam_appid, json_extract(payload, '$.genres') AS gj FROM game_detail
+           WHERE steam_appid IS NOT NULL AND json_valid(payload) AND json_type(payload, '$.genres') = 'ARRAY'),
+gg AS (SELECT DISTINCT steam_appid, x.description AS genre
+       FROM listed, UNNEST(from_json(gj, '[{"id":"VARCHAR","description":"VARCHAR"}]')) AS t(x)
+       WHERE x.description IS NOT NULL)
+SELECT genre, COUNT(DISTINCT appid) AS n_games, COUNT(DISTINCT steamid) AS owners, CAST(SUM(pt) AS BIGINT) AS play_time
+FROM plays JOIN gg ON plays.appid = gg.steam_appid GROUP BY genre
+"""
