@@ -242,3 +242,53 @@ gg AS (SELECT DISTINCT steam_appid, x.description AS genre
 SELECT genre, COUNT(DISTINCT appid) AS n_games, COUNT(DISTINCT steamid) AS owners, CAST(SUM(pt) AS BIGINT) AS play_time
 FROM plays JOIN gg ON plays.appid = gg.steam_appid GROUP BY genre
 """
+
+
+def release_years(catalog: DataFrame) -> DataFrame:
+    """``steam_appid, release_year``: the four-digit year ending each payload's release date."""
+    date = F.get_json_object("payload", "$.release_date.date")
+    year = F.regexp_extract(date, r"(\d{4})\s*$", 1)
+    dated = catalog.where(F.col("steam_appid").isNotNull()).select("steam_appid", year.alias("y"))
+    return dated.where(F.col("y") != "").select("steam_appid", F.col("y").cast("int").alias("release_year")).distinct()
+
+
+def genre_release_years_of(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``genre, release_year, n_games, play_time``: catalog games per genre and year and their playtime.
+
+    Every dated catalog game with a genre counts, played or not; playtime
+    is summed per game over deduplicated libraries before the join, so the
+    join carries one row per game.
+    """
+    totals = playtime_by_game(dedup_rows(owned)).select(F.col("appid").alias("steam_appid"), "play_time")
+    dated = game_genres(catalog).join(release_years(catalog), "steam_appid", "inner")
+    return (
+        dated.join(totals, "steam_appid", "left")
+        .groupBy("genre", "release_year")
+        .agg(F.count_distinct("steam_appid").alias("n_games"), F.sum("play_time").alias("play_time"))
+    )
+
+
+def genre_release_years(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog games and their total playtime per genre and release year."""
+    t = Tables(spark, root)
+    return genre_release_years_of(t.user_owned_games, t.game_detail)
+
+
+GENRE_RELEASE_YEARS_SQL = """
+WITH owned AS (SELECT DISTINCT * FROM user_owned_games),
+plays AS (SELECT g.appid AS appid, g.playtime_forever AS pt FROM owned, UNNEST(owned.games) AS u(g)),
+totals AS (SELECT appid, SUM(pt) AS play_time FROM plays GROUP BY appid),
+listed AS (SELECT steam_appid, json_extract(payload, '$.genres') AS gj FROM game_detail
+           WHERE steam_appid IS NOT NULL AND json_valid(payload) AND json_type(payload, '$.genres') = 'ARRAY'),
+gg AS (SELECT DISTINCT steam_appid, x.description AS genre
+       FROM listed, UNNEST(from_json(gj, '[{"id":"VARCHAR","description":"VARCHAR"}]')) AS t(x)
+       WHERE x.description IS NOT NULL),
+years AS (SELECT DISTINCT steam_appid, CAST(y AS INTEGER) AS release_year FROM (
+            SELECT steam_appid,
+                   regexp_extract(json_extract_string(payload, '$.release_date.date'), '(\\d{4})\\s*$', 1) AS y
+            FROM game_detail WHERE steam_appid IS NOT NULL AND json_valid(payload))
+          WHERE y <> ''),
+dated AS (SELECT gg.steam_appid, genre, release_year FROM gg JOIN years USING (steam_appid))
+SELECT genre, release_year, COUNT(DISTINCT dated.steam_appid) AS n_games, CAST(SUM(play_time) AS BIGINT) AS play_time
+FROM dated LEFT JOIN totals ON dated.steam_appid = totals.appid GROUP BY genre, release_year
+"""
