@@ -13,6 +13,7 @@ from pyspark.sql import Window, functions as F
 from playrec.plans.leaderboards import popular_games_of
 from playrec.sources.tables import Tables
 from playrec.streaming import current, decode, land, leaderboard, windows
+from playrec.streaming.runner import SnapshotTable
 from tests.compare import assert_same, data_dir, duck, spark_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -192,3 +193,21 @@ def test_current_catalog_keeps_newest_message(spark, scale):
     have = {r["steam_appid"]: (r["name"], r["header_image"], r["payload"]) for r in got.collect()}
     assert have == want
 
+
+
+def test_snapshot_table_survives_a_stop_mid_batch(spark):
+    table = SnapshotTable(spark, fresh("snap"))
+    assert table.read() is None
+    for batch in range(3):
+        table.replace(spark.createDataFrame([(batch, "v")], "n long, s string"), batch)
+    # A stop after batch 3 wrote its rows but before it committed them.
+    spark.createDataFrame([(3, "partial")], "n long, s string").withColumn("_batch", F.lit(3).cast("long")).write.mode(
+        "overwrite"
+    ).parquet(f"{table.path}/slot=1")
+    assert table.committed() == 2
+    assert [tuple(r) for r in table.read().collect()] == [(2, "v")]
+    # The replayed batch builds on the state committed before it.
+    assert [tuple(r) for r in table.read(before=3).collect()] == [(2, "v")]
+    table.replace(spark.createDataFrame([(3, "v")], "n long, s string"), 3)
+    assert [tuple(r) for r in table.read().collect()] == [(3, "v")]
+    assert table.committed(before=3) == 2
