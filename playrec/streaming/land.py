@@ -10,11 +10,12 @@ see only committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from playrec.schemas import TOPICS
 from playrec.session import work_dir
 from playrec.sources.topics import KafkaTransport, landed_rows, message_stream, read_landed, topic_path
-from playrec.streaming.runner import run
+from playrec.streaming.runner import exists, run
 
 
 def land_topics_of(
@@ -25,9 +26,9 @@ def land_topics_of(
     topics: list[str] | None = None,
     until_caught_up: bool = True,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Land each topic below ``root`` with its progress under ``checkpoints/<topic>``."""
-    queries = []
+) -> list[StreamingQuery]:
+    """Land each topic below ``root`` with its progress under ``checkpoints/<topic>``; return the queries."""
+    writers = []
     for topic in topics or list(TOPICS):
         stream = message_stream(spark, source, [topic], max_files_per_trigger=max_files_per_trigger)
         rows = landed_rows(stream).drop("topic")
@@ -39,17 +40,22 @@ def land_topics_of(
             .queryName(f"land_{topic}")
             .outputMode("append")
         )
-        queries.append(writer)
-    for writer in queries:
-        run(writer, until_caught_up)
+        writers.append(writer)
+    return [run(writer, until_caught_up) for writer in writers]
 
 
 def landed(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
-    """``topic, partition, offset, line`` of everything landed below ``root``."""
+    """``topic, partition, offset, line`` of everything landed below ``root``.
+
+    A topic that has received nothing yet has no folder and adds no rows.
+    """
     frames = [
         read_landed(spark, root, t).select(F.lit(t).alias("topic"), "partition", "offset", "line")
         for t in topics or list(TOPICS)
+        if exists(spark, topic_path(root, t))
     ]
+    if not frames:
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, line string")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
