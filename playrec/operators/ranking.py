@@ -28,3 +28,16 @@ def top_k_per_group(
 def by_playtime(total: str = "play_time", game: str = "appid") -> list[Column]:
     """Largest total first, NULL totals last, ties by the smaller game id."""
     return [F.col(total).desc_nulls_last(), F.col(game).asc_nulls_last()]
+
+
+def top_games(
+    totals: DataFrame, k: int = 10, per: str | None = None, total: str = "play_time", game: str = "appid"
+) -> DataFrame:
+    """The ``k`` games with the largest ``total``, overall or per ``per`` (numbered in ``rank``).
+
+    Ties go to the smaller game id, so the cut is deterministic.
+    """
+    order = by_playtime(total, game)
+    if per is None:
+        return top_k(totals, order, k)
+    return top_k_per_group(totals, [per], order, k, "rank")

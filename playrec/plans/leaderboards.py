@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from playrec.operators.aggregate import library_totals, playtime_by_friends, playtime_by_game
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.joins import label_friend_games, label_popular
-from playrec.operators.ranking import by_playtime, top_k, top_k_per_group
+from playrec.operators.ranking import top_games
 from playrec.operators.unnest import friend_edges
 from playrec.sources.sinks import JdbcTable, write_jdbc
 from playrec.sources.tables import Tables
@@ -22,7 +22,7 @@ def popular_games_of(owned: DataFrame, catalog: DataFrame, k: int = 10) -> DataF
     catalog rows gives one row per version.
     """
     totals = playtime_by_game(dedup_rows(owned)).select(F.col("appid").alias("game_id"), "play_time")
-    top = top_k(totals, by_playtime("play_time", "game_id"), k)
+    top = top_games(totals, k, game="game_id")
     return label_popular(top, catalog).orderBy(
         F.col("ranks").desc_nulls_last(),
         F.col("steam_appid").asc_nulls_last(),
@@ -67,7 +67,7 @@ def top_games_per_user(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     """Each user's own ``k`` most-played games, ranked from 1."""
     owned = dedup_rows(Tables(spark, root).user_owned_games).where(F.col("steamid").isNotNull())
     totals = library_totals(owned)
-    ranked = top_k_per_group(totals, ["steamid"], by_playtime("play_time", "appid"), k, "rank")
+    ranked = top_games(totals, k, per="steamid")
     return ranked.select("steamid", F.col("rank").cast("int").alias("rank"), "appid", "play_time")
 
 
@@ -110,7 +110,7 @@ def friend_popular_games_of(
 ) -> DataFrame:
     """``user_id, game_name, play_time``: each user's friends' top ``k`` games, named."""
     totals = friend_totals_of(friend_list, owned, users)
-    top = top_k_per_group(totals, ["user_id"], by_playtime("play_time", "appid"), k, "rank")
+    top = top_games(totals, k, per="user_id")
     return label_friend_games(top, dedup_rows(catalog))
 
 

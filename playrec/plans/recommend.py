@@ -61,19 +61,12 @@ def train_explicit_model(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_all_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k best games of every trained user of the implicit model, in one batch."""
-    return M.recommend_for_users(implicit_model(ModelInput.of(spark, root)), k)
+    return M.recommend_all(implicit_model(ModelInput.of(spark, root)), k)
 
 
 def recommend_one_user(spark: SparkSession, root: str, user: int = 0, k: int = 10) -> DataFrame:
     """``user, product, rating``: the k best games of one user index, best first."""
-    model = implicit_model(ModelInput.of(spark, root))
-    wanted = spark.range(1).select(F.lit(user).cast("long").alias("user_idx"))
-    recs = M.recommend_for_users(model, k, wanted)
-    return recs.select(
-        F.col("user_idx").alias("user"), F.posexplode("recommendations").alias("pos", "r")
-    ).select(
-        "user", F.col("r.appid").alias("product"), F.col("r.rating").cast("double").alias("rating")
-    )
+    return M.recommend_user(implicit_model(ModelInput.of(spark, root)), user, k)
 
 
 def fetched_users(responses: DataFrame) -> DataFrame:
@@ -90,7 +83,7 @@ def fresh_plays(responses: DataFrame) -> DataFrame:
 def recommend_user_subset_of(model: ALSModel, index: DataFrame, responses: DataFrame, k: int = 10) -> DataFrame:
     """Recommendations of the indexed users among those just fetched."""
     subset = index.join(fetched_users(responses), "user_id", "left_semi").select("user_idx")
-    return M.recommend_for_users(model, k, subset)
+    return M.recommend_subset(model, subset, k)
 
 
 def recommend_user_subset(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

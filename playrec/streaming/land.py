@@ -10,7 +10,7 @@ see only committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playrec.schemas import TOPICS
 from playrec.session import work_dir
@@ -18,6 +18,19 @@ from playrec.sources.topics import KafkaTransport, landed_rows, message_stream,
 from playrec.streaming.runner import exists, run
 
 
+def land_topic(stream: DataFrame, root: str, topic: str, checkpoint: str) -> DataStreamWriter:
+    """The file-sink writer that lands ``topic``'s messages from ``stream`` below ``root``."""
+    rows = landed_rows(stream.where(F.col("topic") == topic)).drop("topic")
+    return (
+        rows.writeStream.format("parquet")
+        .partitionBy("partition")
+        .option("path", topic_path(root, topic))
+        .option("checkpointLocation", checkpoint)
+        .queryName(f"land_{topic}")
+        .outputMode("append")
+    )
+
+
 def land_topics_of(
     spark: SparkSession,
     source: KafkaTransport | str,
@@ -28,19 +41,15 @@ def land_topics_of(
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Land each topic below ``root`` with its progress under ``checkpoints/<topic>``; return the queries."""
-    writers = []
-    for topic in topics or list(TOPICS):
-        stream = message_stream(spark, source, [topic], max_files_per_trigger=max_files_per_trigger)
-        rows = landed_rows(stream).drop("topic")
-        writer = (
-            rows.writeStream.format("parquet")
-            .partitionBy("partition")
-            .option("path", topic_path(root, topic))
-            .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{topic}")
-            .queryName(f"land_{topic}")
-            .outputMode("append")
+    writers = [
+        land_topic(
+            message_stream(spark, source, [topic], max_files_per_trigger=max_files_per_trigger),
+            root,
+            topic,
+            f"{checkpoints.rstrip('/')}/{topic}",
         )
-        writers.append(writer)
+        for topic in topics or list(TOPICS)
+    ]
     return [run(writer, until_caught_up) for writer in writers]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.joins import label_popular
-from playrec.operators.ranking import by_playtime, top_k
+from playrec.operators.ranking import top_games
 from playrec.operators.unnest import flatten_games
 from playrec.session import work_dir
 from playrec.sources.tables import Tables
@@ -34,7 +34,7 @@ def running_totals(messages: DataFrame) -> DataFrame:
 
 def leaderboard(totals: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` of ``appid, play_time`` labelled from the catalog, as the batch board."""
-    top = top_k(totals.select(F.col("appid").alias("game_id"), "play_time"), by_playtime("play_time", "game_id"), k)
+    top = top_games(totals.select(F.col("appid").alias("game_id"), "play_time"), k, game="game_id")
     return label_popular(top, dedup_rows(catalog))
 
 
