@@ -45,18 +45,23 @@ def salted_join(
     spread_by: Sequence[str] | None = None,
     max_heavy: int = 256,
     min_rows: int = 100_000,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """``big.join(other, keys, how)`` with heavy keys of ``big`` spread out.
 
     ``spread_by`` names columns of ``big`` whose hash picks a row's sub-key,
     so re-running a task after a lost executor gives the same assignment.
-    Only inner and left joins are supported, the ones where copying the
-    other side is harmless.
+    ``heavy`` gives the heavy keys when a cheaper input than ``big`` can
+    find them (from :func:`heavy_keys`, so their number stays bounded);
+    otherwise they are counted on ``big``.  Only inner and left joins are
+    supported, the ones where copying the other side is harmless.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = list(keys)
-    heavy = F.broadcast(heavy_keys(big, keys, max_heavy, min_rows).withColumn("_heavy", F.lit(True)))
+    if heavy is None:
+        heavy = heavy_keys(big, keys, max_heavy, min_rows)
+    heavy = F.broadcast(heavy.select(*keys).withColumn("_heavy", F.lit(True)))
     spread = [F.col(c) for c in (spread_by or [c for c in big.columns if c not in keys])]
     salted_big = (
         big.join(heavy, keys, "left")

@@ -84,7 +84,7 @@ SELECT steamid, CAST(rank AS INTEGER) AS rank, appid, play_time FROM ranked WHER
 def friend_totals_of(friend_list: DataFrame, owned: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``user_id, appid, play_time, friend_count`` over friends' deduplicated libraries."""
     edges = friend_edges(dedup_rows(friend_list), users)
-    return playtime_by_friends(edges, dedup_rows(owned))
+    return playtime_by_friends(edges, dedup_rows(owned), heavy_from=friend_edges(friend_list, users))
 
 
 def friend_playtime_totals(spark: SparkSession, root: str) -> DataFrame:
