@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playrec.operators.dedup import dedup_rows
 from playrec.plans.interactions import ModelInput
-from playrec.plans.leaderboards import friend_popular_games_of, popular_games_of
+from playrec.plans.leaderboards import default_friends_user, friend_popular_games_of, popular_games_of
 from playrec.plans.recommend import personal_recommendations_of
+from playrec.session import work_dir
 from playrec.sources.sinks import JdbcTable, write_jdbc, write_jsonl
-from playrec.sources.topics import read_topic
+from playrec.sources.tables import Tables
+from playrec.sources.topics import JSON_OPTIONS, read_topic, topic_path
 
 ENGINE_TOPICS = ["user_idx", "user_owned_games", "user_friend_list", "user_recently_played_games", "game_detail"]
+LANDED_PARTITIONS = 3
 
 
 @dataclass(frozen=True)
@@ -79,16 +82,30 @@ def batch_engine_run_of(
     return spark.createDataFrame(counts, "output string, n_rows bigint")
 
 
-def batch_engine_run(spark: SparkSession, landed_root: str, user_id: str, out_dir: str) -> DataFrame:
-    """Run the engine over the topics landed below ``landed_root``."""
-    return batch_engine_run_of(spark, load_landed_topics(spark, landed_root), user_id, out_dir)
-
-
 def release(topics: dict[str, DataFrame]) -> None:
     """Drop the kept copies of the loaded topics."""
     for df in topics.values():
         df.unpersist()
 
 
-def rows_per_output(counts: DataFrame) -> dict[str, int]:
-    return {r["output"]: r["n_rows"] for r in counts.select("output", F.col("n_rows")).collect()}
+def land_tables(spark: SparkSession, root: str, landed_root: str) -> None:
+    """Write the engine's tables as landed topics: JSON lines in one folder per topic and partition."""
+    tables = Tables(spark, root)
+    for topic in ENGINE_TOPICS:
+        df = getattr(tables, topic)
+        line = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
+        partition = F.pmod(F.xxhash64(line), F.lit(LANDED_PARTITIONS)).cast("int")
+        rows = df.select(line.alias("value"), partition.alias("partition"))
+        rows.write.partitionBy("partition").text(topic_path(landed_root, topic))
+
+
+def batch_engine_run(spark: SparkSession, root: str) -> DataFrame:
+    """Land the tables below ``root`` as topics and run the engine for the user with the most friends' games to show."""
+    out = work_dir(spark, "engine")
+    land_tables(spark, root, f"{out}/landed")
+    user_id = default_friends_user(Tables(spark, root).user_friend_list)
+    topics = load_landed_topics(spark, f"{out}/landed")
+    try:
+        return batch_engine_run_of(spark, topics, user_id, f"{out}/outputs")
+    finally:
+        release(topics)
