@@ -6,9 +6,9 @@ Every function takes the session and the folder that holds the tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playrec.llm import packing, simhash, token_planes
+from playrec.llm import decontamination, language, neighbours, packing, quality, sharding, simhash, token_planes
 from playrec.llm.tokens import tokenizer_file
 from playrec.session import work_dir
 
@@ -17,18 +17,62 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def id_remainder(column: str, modulus: int) -> Column:
+    """A stable split of rows by the checksum of their id's digits."""
+    return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(modulus))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     packed = packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), max_length=2048)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    found = sharding.kd_shards(table(spark, sf_dir, "documents"), shards=16)
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model of the languages in ``docs``, learned from three quarters of its rows."""
+    return language.train(docs, id_remainder("doc_id", 4) != 2)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of each document; a quarter of them is held out from training."""
+    docs = table(spark, sf_dir, "documents")
+    found = language.predict_languages(docs, language_model(docs))
+    return found.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(table(spark, sf_dir, "documents"), words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is a good one; a third of them is held out from training."""
+    docs = table(spark, sf_dir, "documents")
+    weights = quality.train(docs, table(spark, sf_dir, "labels"), id_remainder("doc_id", 3) != 1)
+    found = quality.score_quality(docs, weights)
+    return found.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark items that each document quotes."""
+    return decontamination.leaked_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files and read from them where each one lies, with a checksum."""
     folder = work_dir(spark, "token-files")

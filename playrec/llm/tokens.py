@@ -1,9 +1,9 @@
 """Token ids of whole documents, with the vocabulary files of public tokenizers.
 
-A tokenizer cuts text at white space before it merges bytes, so a word has the
-same ids wherever it stands.  :class:`DocumentEncoder` therefore encodes each
-distinct word once and joins the stored ids, which is several times faster than
-encoding every text anew.
+A tokenizer cuts text at white space, and letters from marks, before it merges
+bytes, so a word has the same ids wherever it stands.  :class:`DocumentEncoder`
+therefore encodes each distinct word once and joins the stored ids, which is
+several times faster than encoding every text anew.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept with their ids in one Python worker; a full store starts again.
-STORED_WORDS = 400_000
+STORED_WORDS = 1_000_000
 #: Longer words are seldom seen twice and are not stored.
 STORED_LENGTH = 48
 
@@ -33,14 +33,17 @@ class _NotCuttable(Exception):
 
 
 class _Store(dict):
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], mark: Callable[[str], bytes]):
         super().__init__()
-        self._encode = encode
+        self._encode, self._mark = encode, lru_cache(mark)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[-1].isspace():
             raise _NotCuttable
-        ids = self._encode(word)
+        if word[:-1].isalpha() and word[-1] in ".,!":
+            ids = self[word[:-1]] + self._mark(word[-1])
+        else:
+            ids = self._encode(word)
         if len(word) <= STORED_LENGTH:
             if len(self) >= STORED_WORDS:
                 self.clear()
@@ -60,7 +63,7 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_file(file)
         self._tokenizer.encode_special_tokens = True
         self._end = np.array([end_id], "<u4").tobytes()
-        self._words = _Store(lambda word: self._ids(" " + word))
+        self._words = _Store(lambda word: self._ids(" " + word), self._ids)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
