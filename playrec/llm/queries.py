@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playrec.llm import decontamination, language, neighbours, packing, quality, sharding, simhash, token_planes
+from playrec.llm import decontamination, language, line_dedup, neighbours, packing, quality, sharding, simhash, token_planes
 from playrec.llm.tokens import tokenizer_file
 from playrec.session import work_dir
 
@@ -28,6 +28,11 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with only the first of each group of near-duplicate lines."""
+    return line_dedup.dedup_lines(table(spark, sf_dir, "documents"), similarity=0.8)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     packed = packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), max_length=2048)
