@@ -6,9 +6,11 @@ Every function takes the session and the folder that holds the tables
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playrec.llm import decontamination, language, line_dedup, neighbours, packing, quality, sharding, simhash, token_planes
+from playrec.llm import decontamination, language, line_dedup, neighbours, packing, quality, sharding, simhash, surrogates, token_planes
 from playrec.llm.tokens import tokenizer_file
 from playrec.session import work_dir
 
@@ -73,6 +75,16 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
 
 
+def documents_without_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with made-up values in place of personal data.
+
+    The key comes from the setting ``spark.playrec.surrogateKey``.  Without it
+    each run draws a key of its own, and its replacements match no other run's.
+    """
+    key = spark.conf.get("spark.playrec.surrogateKey", None) or token_hex(16)
+    return surrogates.replace_personal_data(table(spark, sf_dir, "documents"), key)
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The benchmark items that each document quotes."""
     return decontamination.leaked_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
