@@ -11,29 +11,41 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+#: Only double quotes enclose JSON strings.
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def is_json(col: Column | str) -> Column:
-    """True when the text is well-formed JSON of any type; NULL text is false."""
-    return F.coalesce(_parses(col), F.lit(False))
+    """True when the whole text is one well-formed JSON value; NULL text is false.
 
-
-def _parses(col: Column | str) -> Column:
-    return F.try_parse_json(_c(col)).isNotNull()
+    Spark's parsers stop after the first value, so the text is read inside a
+    list and inside an object: text after the value breaks or splits one of
+    them.
+    """
+    c = _c(col)
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "map<string,string>", STRICT)
+    return F.coalesce((F.size(listed) == 1) & (F.size(named) == 1), F.lit(False))
 
 
 def is_json_null(col: Column | str) -> Column:
     """True when the text is exactly the JSON ``null`` (white space allowed)."""
-    v = F.try_parse_json(_c(col))
-    return F.coalesce(v.isNotNull() & F.is_variant_null(v), F.lit(False))
+    return F.coalesce(_c(col).rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z"), F.lit(False))
 
 
 def is_json_object(col: Column | str) -> Column:
-    """True when the text is a well-formed JSON object; false for NULL."""
-    c = _c(col)
-    return F.coalesce(_parses(c) & F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the whole text is one well-formed JSON object; false for NULL."""
+    return F.coalesce(_c(col).rlike(r"^[ \t\r\n]*\{"), F.lit(False)) & is_json(col)
+
+
+def string_field(col: Column | str, name: str) -> Column:
+    """The field ``name`` of a JSON object text if it is a JSON string, else NULL."""
+    value = F.from_json(_c(col), f"`{name}` variant")[name]
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def object_keys(col: Column | str) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Iterator, Mapping
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from playrec.functions.json import has_key, is_json_object, object_keys, path
 from playrec.schemas import FRIEND, OWNED_GAME
@@ -50,6 +50,11 @@ def _empty(dtype: T.DataType):
     return F.array().cast(dtype)
 
 
+def _object_at(column: str, key: str, fields: T.StructType) -> Column:
+    """The object under ``key``, NULL when it is of another type, such as a string that holds JSON."""
+    return F.from_json(column, T.StructType([T.StructField(key, fields)]))[key]
+
+
 # ---------------------------------------------------------------- API answers
 
 
@@ -62,7 +67,8 @@ def normalize_summary(responses: DataFrame) -> DataFrame:
     """
     rows = of_kind(responses, "summary")
     player = path("body", "$.response.players[0]")
-    ok = is_json_object("body") & is_json_object(player)
+    first = F.get(F.from_json("body", "response struct<players: array<struct<steamid: string>>>")["response"]["players"], F.lit(0))
+    ok = is_json_object("body") & is_json_object(player) & first.isNotNull()
     return rows.select(
         "seq",
         F.when(ok, path(player, "$.steamid")).otherwise(F.col("key")).alias("steamid"),
@@ -79,8 +85,8 @@ def normalize_owned(responses: DataFrame) -> DataFrame:
     rows = of_kind(responses, "owned")
     resp = path("body", "$.response")
     keys = object_keys(resp)
-    ok = is_json_object("body") & has_key(keys, "game_count") & has_key(keys, "games")
-    parsed = F.from_json(resp, T.StructType([T.StructField("game_count", T.LongType()), T.StructField("games", OWNED_GAMES)]))
+    parsed = _object_at("body", "response", T.StructType([T.StructField("game_count", T.LongType()), T.StructField("games", OWNED_GAMES)]))
+    ok = is_json_object("body") & parsed.isNotNull() & has_key(keys, "game_count") & has_key(keys, "games")
     return rows.select(
         "seq",
         F.col("key").alias("steamid"),
@@ -93,8 +99,8 @@ def normalize_friends(responses: DataFrame) -> DataFrame:
     """``seq, steamid, friends`` from each friend-list answer; ``[]`` on any failure."""
     rows = of_kind(responses, "friends")
     fl = path("body", "$.friendslist")
-    ok = is_json_object("body") & has_key(object_keys(fl), "friends")
-    parsed = F.from_json(fl, T.StructType([T.StructField("friends", FRIENDS)]))
+    parsed = _object_at("body", "friendslist", T.StructType([T.StructField("friends", FRIENDS)]))
+    ok = is_json_object("body") & parsed.isNotNull() & has_key(object_keys(fl), "friends")
     return rows.select(
         "seq",
         F.col("key").alias("steamid"),
@@ -111,10 +117,10 @@ def normalize_recent(responses: DataFrame) -> DataFrame:
     rows = of_kind(responses, "recent")
     resp = path("body", "$.response")
     keys = object_keys(resp)
-    valid = is_json_object("body") & keys.isNotNull()
+    parsed = _object_at("body", "response", T.StructType([T.StructField("total_count", T.LongType()), T.StructField("games", OWNED_GAMES)]))
+    valid = is_json_object("body") & parsed.isNotNull()
     has_count = valid & has_key(keys, "total_count")
     has_games = has_count & has_key(keys, "games")
-    parsed = F.from_json(resp, T.StructType([T.StructField("total_count", T.LongType()), T.StructField("games", OWNED_GAMES)]))
     return rows.select(
         "seq",
         F.col("key").alias("steamid"),
@@ -279,6 +285,10 @@ class _TreeBuilder(HTMLParser):
                 return
 
 
+def _first_child(node: _Node, tag: str) -> _Node | None:
+    return next((child for child in node.children if child.tag == tag), None)
+
+
 def _first_descendant(node: _Node, tag: str) -> _Node | None:
     todo = list(reversed(node.children))
     while todo:
@@ -292,10 +302,10 @@ def _first_descendant(node: _Node, tag: str) -> _Node | None:
 def page_links(html: str, base: str) -> list[tuple[int, str, str]]:
     """``(pos, profile_url, user_name)`` for the member blocks of one page.
 
-    A block is a ``div`` whose ``onclick`` sends the browser to
+    A block is a ``div`` whose whole ``onclick`` sends the browser to
     ``<base>/id/<word characters>``; blocks are numbered from 0 in document
-    order.  The link is the first ``a`` below the third nested ``div`` of
-    the block; a block without it, or whose link is not a ``/id/`` link,
+    order.  From the block three first child ``div``s lead to the link, the
+    first ``a`` inside the last of them; a block without it, or whose link is not a ``/id/`` link,
     keeps its number but yields nothing.
     """
     onclick = re.compile(r"top\.location\.href='" + re.escape(base) + r"/id/(\w+)'")
@@ -309,16 +319,16 @@ def page_links(html: str, base: str) -> list[tuple[int, str, str]]:
     out = []
     pos = 0
     for node in builder.in_order:
-        if node.tag != "div" or not onclick.search(node.attrs.get("onclick") or ""):
+        if node.tag != "div" or not onclick.fullmatch(node.attrs.get("onclick") or ""):
             continue
         here = pos
         pos += 1
         cur: _Node | None = node
         for _ in range(3):
-            cur = _first_descendant(cur, "div") if cur is not None else None
+            cur = _first_child(cur, "div") if cur is not None else None
         link = _first_descendant(cur, "a") if cur is not None else None
         href = link.attrs.get("href") if link is not None else None
-        m = href_re.search(href) if href else None
+        m = href_re.fullmatch(href) if href else None
         if m:
             out.append((here, href, m.group(1)))
     return out
@@ -344,7 +354,7 @@ def member_links(responses: DataFrame, base_url: str = DEFAULT_COMMUNITY, keep_s
     """
     pages = (
         of_kind(responses, "members")
-        .where(F.col("body").isNotNull() & F.col("body").contains("onclick"))
+        .where(F.col("body").isNotNull() & F.col("body").rlike("(?i)onclick"))
         .select(F.col("key").try_cast("long").alias("page"), "seq", "body")
     )
 

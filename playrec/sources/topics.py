@@ -161,8 +161,8 @@ def message_stream(
 ) -> DataFrame:
     """``topic, partition, offset, value, timestamp`` of every message, as a stream.
 
-    ``source`` is a Kafka cluster or a folder of Parquet files in the
-    message-log shape (matched by ``glob``).  ``starting`` is ``earliest``
+    ``source`` is a Kafka cluster or a folder of Parquet files or datasets in
+    the message-log shape (matched by ``glob``).  ``starting`` is ``earliest``
     or ``latest``; on a folder, ``latest`` skips every message whose offset
     is at or below the highest one of its topic partition when the stream
     starts.
@@ -178,20 +178,14 @@ def message_stream(
         )
         reader = reader.option("subscribe", ",".join(topics or list(TOPICS)))
         return reader.load().select(*MESSAGE_COLUMNS)
-    reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source).select(*MESSAGE_COLUMNS)
+    stream = reader.parquet(f"{source.rstrip('/')}/{glob}").select(*MESSAGE_COLUMNS)
     if topics:
         stream = stream.where(F.col("topic").isin(topics))
     if starting == "latest":
-        seen = (
-            spark.read.schema(MESSAGES)
-            .option("pathGlobFilter", glob)
-            .parquet(source)
-            .groupBy("topic", "partition")
-            .agg(F.max("offset").alias("_seen"))
-        )
+        seen = message_table(spark, source, glob=glob).groupBy("topic", "partition").agg(F.max("offset").alias("_seen"))
         # One row per topic partition: small, so it is broadcast to the stream.
         stream = stream.join(F.broadcast(seen), ["topic", "partition"], "left").where(
             F.col("_seen").isNull() | (F.col("offset") > F.col("_seen"))
@@ -199,6 +193,17 @@ def message_stream(
     return stream
 
 
+def message_table(spark: SparkSession, source: KafkaTransport | str, topics: list[str] | None = None, glob: str = "messages*.parquet") -> DataFrame:
+    """The messages that :func:`message_stream` would read now, as a table."""
+    from playrec.schemas import MESSAGES
+
+    if isinstance(source, KafkaTransport):
+        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", source.bootstrap_servers).options(**source.options)
+        return reader.option("subscribe", ",".join(topics or list(TOPICS))).load().select(*MESSAGE_COLUMNS)
+    messages = spark.read.schema(MESSAGES).parquet(f"{source.rstrip('/')}/{glob}").select(*MESSAGE_COLUMNS)
+    return messages.where(F.col("topic").isin(topics)) if topics else messages
+
+
 LANDED = T.StructType(
     [
         T.StructField("offset", T.LongType()),

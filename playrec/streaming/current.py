@@ -46,14 +46,16 @@ def maintain(
     out_dir: str,
     until_caught_up: bool = True,
 ) -> DataFrame:
-    """Merge the stream ``records`` into the table under ``out_dir/table``; return it."""
+    """Merge the stream ``records`` into the table under ``out_dir/table``; return it, or the query of a run that keeps going."""
     table = SnapshotTable(spark, f"{out_dir}/table")
 
     def merge(batch_df: DataFrame, batch: int) -> None:
         table.replace(merge_newest(table.read(before=batch), batch_df, key), batch)
 
     writer = records.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint").foreachBatch(merge)
-    run(writer, until_caught_up)
+    query = run(writer, until_caught_up)
+    if not until_caught_up:
+        return query
     current = table.read()
     if current is None:
         return spark.createDataFrame([], records.schema).drop("_partition", "_offset")

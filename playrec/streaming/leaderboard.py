@@ -63,8 +63,12 @@ def streaming_popular_games_of(
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .foreachBatch(publish)
     )
-    run(writer, until_caught_up)
+    query = run(writer, until_caught_up)
+    if not until_caught_up:
+        return query
     current = board.read()
+    if current is None:  # no library message has arrived
+        current = leaderboard(spark.createDataFrame([], "appid bigint, play_time bigint"), catalog, k)
     return current.orderBy(F.col("ranks").desc_nulls_last(), F.col("steam_appid").asc_nulls_last())
 
 
@@ -85,19 +89,19 @@ def game_presence(messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_summary(summary: DataFrame, counts: DataFrame, counters: int) -> tuple[DataFrame, int]:
-    """Merge exact batch counts into a Misra-Gries summary of at most ``counters`` games.
+def merge_summary(summary: DataFrame, counts: DataFrame, counters: int, allowed: int | None = None) -> tuple[DataFrame, int]:
+    """Merge exact batch counts into a Misra-Gries summary of about ``counters`` games.
 
     Counts of the same game add up; if more than ``counters`` games remain,
-    the ``counters + 1``-th largest count is subtracted from all and games at
-    or below zero leave.  Returns the new summary and the amount subtracted.
+    the ``counters + 1``-th largest count, but no more than ``allowed``, is
+    subtracted from all and games at or below zero leave.  Returns the new summary and the amount subtracted.
     The top ``counters + 1`` is a bounded take-ordered, never a global sort.
     """
     both = summary.unionByName(counts).groupBy("appid").agg(F.sum("cnt").alias("cnt"))
     cut = both.orderBy(F.col("cnt").desc()).limit(counters + 1).agg(F.count(F.lit(1)), F.min("cnt")).first()
     if cut[0] <= counters:
         return both, 0
-    drop = int(cut[1])
+    drop = int(cut[1]) if allowed is None else min(int(cut[1]), allowed)
     kept = both.select("appid", (F.col("cnt") - F.lit(drop)).alias("cnt")).where(F.col("cnt") > 0)
     return kept, drop
 
@@ -108,6 +112,7 @@ def heavy_games_of(
     out_dir: str,
     counters: int = 100_000,
     min_share: float = 0.0075,
+    max_error: float = 0.001,
     until_caught_up: bool = True,
 ) -> DataFrame:
     """Games present in at least about ``min_share`` of library records, with bounded state.
@@ -115,8 +120,10 @@ def heavy_games_of(
     Each micro-batch counts its own games exactly (a distributed
     aggregation), then folds them into a summary of at most ``counters``
     games.  With N records, each estimate lies in [c, c + D], where D is the
-    total subtracted so far and at most (game entries) / (counters + 1); a
-    game is reported when its estimate reaches ``min_share * N``.
+    total subtracted so far and at most ``max_error * N``.  Where records list
+    so many games that this bound needs more counters, more are kept, at most
+    (games in a record) / ``max_error``.  A game is reported when its estimate
+    reaches ``min_share * N``.
     """
     summary_table = SnapshotTable(spark, f"{out_dir}/summary")
     totals_table = SnapshotTable(spark, f"{out_dir}/totals")
@@ -129,8 +136,9 @@ def heavy_games_of(
             totals = totals_table.read(before=batch)
             n0, d0 = (0, 0) if totals is None else tuple(totals.first())
             counts = game_presence(batch_df).groupBy("appid").agg(F.count(F.lit(1)).alias("cnt"))
-            merged, drop = merge_summary(before if before is not None else empty_summary, counts, counters)
             n_records = owned_records(batch_df).where(F.col("record").isNotNull()).count()
+            allowed = max(0, int(max_error * (n0 + n_records)) - d0)
+            merged, drop = merge_summary(before if before is not None else empty_summary, counts, counters, allowed)
             summary_table.replace(merged, batch)
             totals_table.replace(spark.createDataFrame([(n0 + n_records, d0 + drop)], "n long, subtracted long"), batch)
         finally:
@@ -141,7 +149,9 @@ def heavy_games_of(
         .writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
         .foreachBatch(fold)
     )
-    run(writer, until_caught_up)
+    query = run(writer, until_caught_up)
+    if not until_caught_up:
+        return query
     summary = summary_table.read()
     totals = totals_table.read()
     if summary is None:

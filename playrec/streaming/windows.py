@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from playrec.schemas import MESSAGES
 from playrec.session import work_dir
-from playrec.sources.topics import KafkaTransport, message_stream
+from playrec.sources.topics import KafkaTransport, message_stream, message_table
 from playrec.streaming.runner import run
 
 HOUR_US = 3_600_000_000
@@ -36,14 +36,15 @@ def hourly_message_counts_of(
     out_dir: str,
     late_by: str = "4 days",
     until_caught_up: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Final hourly counts under ``out_dir/final``, plus the hours still open.
 
     The stream appends each window once the watermark has passed its end,
     exactly once, to ``out_dir/final``.  Hours the watermark has not closed
     yet are still held in state; for them the returned table counts the
     messages of those hours directly, a scan limited to the newest
-    ``late_by`` by the filter on the timestamp.
+    ``late_by`` by the filter on the timestamp.  A run that keeps going
+    returns its query instead.
     """
     writer = (
         hourly_counts(message_stream(spark, source), late_by)
@@ -52,11 +53,11 @@ def hourly_message_counts_of(
         .option("path", f"{out_dir}/final")
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
     )
-    run(writer, until_caught_up)
+    query = run(writer, until_caught_up)
+    if not until_caught_up:
+        return query
     final = spark.read.schema(HOURLY).parquet(f"{out_dir}/final")
-    if isinstance(source, KafkaTransport) or not until_caught_up:
-        return final
-    recent = spark.read.schema(MESSAGES).option("pathGlobFilter", "messages*.parquet").parquet(source)
+    recent = message_table(spark, source)
     closed = final.agg(F.max(F.unix_micros("window_start"))).first()[0]
     if closed is not None:
         # A constant bound, so the filter reaches the Parquet scan.
