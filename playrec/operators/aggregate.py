@@ -35,9 +35,8 @@ def library_totals(owned: DataFrame) -> DataFrame:
 def playtime_by_friends(
     edges: DataFrame,
     owned: DataFrame,
-    salts: int = 32,
     heavy_from: DataFrame | None = None,
-    min_heavy_rows: int = 100_000,
+    part_rows: int = 100_000,
 ) -> DataFrame:
     """``user_id, appid, play_time, friend_count`` over friends' libraries.
 
@@ -46,11 +45,11 @@ def playtime_by_friends(
     libraries are first reduced to ``(user, friend, multiplicity)`` and
     ``(friend, appid, total)``; the join then runs once per distinct pair and
     the multiplicity scales the friend's total.  Friends that many users list
-    are spread over ``salts`` tasks.  They are counted on ``heavy_from``, a
+    are spread over several tasks, each with about ``part_rows`` of their links.
+    They are counted on ``heavy_from``, a
     ``friend_id`` column whose per-friend counts are at least the number of
     users listing that friend (the raw unnested lists, say), so the aggregated
     links are not computed twice; without it they are counted on the links.
-    A friend is heavy from ``min_heavy_rows`` rows on.
     """
     links = (
         edges.where(F.col("friend_id").isNotNull())
@@ -60,17 +59,14 @@ def playtime_by_friends(
     libraries = library_totals(owned.where(F.col("steamid").isNotNull())).withColumnRenamed("steamid", "friend_id")
     heavy = None
     if heavy_from is not None:
-        heavy = heavy_keys(
-            heavy_from.select("friend_id").where(F.col("friend_id").isNotNull()), ["friend_id"], min_rows=min_heavy_rows
-        )
+        heavy = heavy_keys(heavy_from.where(F.col("friend_id").isNotNull()), ["friend_id"], part_rows)
     joined = salted_join(
         links,
         libraries,
         ["friend_id"],
         "inner",
-        salts=salts,
         spread_by=["user_id"],
-        min_rows=min_heavy_rows,
+        part_rows=part_rows,
         heavy=heavy,
     )
     return joined.groupBy("user_id", "appid").agg(

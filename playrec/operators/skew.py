@@ -2,11 +2,9 @@
 
 Friend links concentrate on a few popular users and library rows on a few
 popular games.  A plain shuffle join sends every row of such a key to one
-task.  :func:`salted_join` finds the heavy keys of the large side with one
-map-side-combined count, spreads their rows over ``salts`` sub-keys and
-copies the matching rows of the other side once per sub-key.  The list of
-heavy keys is bounded by construction (a key is heavy only when it holds at
-least ``1/max_heavy`` of the rows), so it is safe to broadcast.
+task.  :func:`salted_join` counts the keys of the large side once, map-side
+combined, deals the rows of each crowded key to as many sub-keys as they need
+and copies the matching rows of the other side once per sub-key.
 """
 
 from __future__ import annotations
@@ -15,25 +13,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-SALT = "_salt"
+from playrec.session import work_dir
 
+SALT, PARTS = "_salt", "_parts"
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], max_heavy: int = 256, min_rows: int = 100_000) -> DataFrame:
-    """Keys holding at least ``max(total / max_heavy, min_rows)`` rows.
 
-    At most ``max_heavy`` keys qualify, whatever the data, so the result is
-    collected and broadcast.  The per-key counts combine map-side and are
-    kept while the total and the heavy keys are read from them.
+def heavy_keys(df: DataFrame, keys: Sequence[str], part_rows: int = 100_000) -> DataFrame:
+    """Keys with more than ``part_rows`` rows, and the ``parts`` that hold so many each.
+
+    There are at most (rows of ``df``) / ``part_rows`` of them.
     """
-    counts = df.groupBy(*keys).count().persist()
-    try:
-        total = counts.agg(F.sum("count")).first()[0] or 0
-        threshold = max(total // max_heavy, min_rows, 1)
-        rows = counts.where(F.col("count") >= threshold).select(*keys).collect()
-    finally:
-        counts.unpersist()
-    schema = df.select(*keys).schema
-    return df.sparkSession.createDataFrame(rows, schema)
+    counts = df.groupBy(*keys).count().where(F.col("count") > part_rows)
+    return counts.select(*keys, F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
 
 
 def salted_join(
@@ -41,41 +32,31 @@ def salted_join(
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    salts: int = 32,
     spread_by: Sequence[str] | None = None,
-    max_heavy: int = 256,
-    min_rows: int = 100_000,
+    part_rows: int = 100_000,
     heavy: DataFrame | None = None,
 ) -> DataFrame:
-    """``big.join(other, keys, how)`` with heavy keys of ``big`` spread out.
+    """``big.join(other, keys, how)`` with the heavy keys of ``big`` spread out.
 
     ``spread_by`` names columns of ``big`` whose hash picks a row's sub-key,
     so re-running a task after a lost executor gives the same assignment.
-    ``heavy`` gives the heavy keys when a cheaper input than ``big`` can
-    find them (from :func:`heavy_keys`, so their number stays bounded);
-    otherwise they are counted on ``big``.  Only inner and left joins are
-    supported, the ones where copying the other side is harmless.
+    ``heavy`` gives the heavy keys and their ``parts`` when a cheaper input
+    than ``big`` can find them; otherwise they are counted on ``big``.  They
+    are written to the shared checkpoint folder, and their size there decides
+    whether Spark broadcasts them.  Only inner and left joins are supported,
+    the ones where copying the other side is harmless.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = list(keys)
-    if heavy is None:
-        heavy = heavy_keys(big, keys, max_heavy, min_rows)
-    heavy = F.broadcast(heavy.select(*keys).withColumn("_heavy", F.lit(True)))
+    heavy = heavy_keys(big, keys, part_rows) if heavy is None else heavy
+    folder = work_dir(big.sparkSession, "heavy-keys")
+    heavy.select(*keys, F.col("parts").alias(PARTS)).write.parquet(folder)
+    heavy = big.sparkSession.read.parquet(folder)
+    if heavy.isEmpty():
+        return big.join(other, keys, how)
+    parts = F.coalesce(PARTS, F.lit(1))
     spread = [F.col(c) for c in (spread_by or [c for c in big.columns if c not in keys])]
-    salted_big = (
-        big.join(heavy, keys, "left")
-        .withColumn(SALT, F.when(F.col("_heavy"), F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_heavy")
-    )
-    salted_other = (
-        other.join(heavy, keys, "left")
-        .withColumn(
-            SALT,
-            F.explode(
-                F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_heavy")
-    )
-    return salted_big.join(salted_other, [*keys, SALT], how).drop(SALT)
+    dealt = big.join(heavy, keys, "left").withColumn(SALT, F.pmod(F.xxhash64(*spread), parts).cast("int")).drop(PARTS)
+    copied = other.join(heavy, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1))).drop(PARTS)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)

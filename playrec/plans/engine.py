@@ -100,7 +100,7 @@ def land_tables(spark: SparkSession, root: str, landed_root: str) -> None:
 
 
 def batch_engine_run(spark: SparkSession, root: str) -> DataFrame:
-    """Land the tables below ``root`` as topics and run the engine for the user with the most friends' games to show."""
+    """Land the tables below ``root`` as topics and run the engine for the first user with friends."""
     out = work_dir(spark, "engine")
     land_tables(spark, root, f"{out}/landed")
     user_id = default_friends_user(Tables(spark, root).user_friend_list)

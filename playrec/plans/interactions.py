@@ -191,8 +191,7 @@ def label_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFr
     """Stand-in ranks labelled with user ids and catalog details, one row per user and name."""
     mi = ModelInput.of(spark, root)
     ranked = rank_scored(standin_scores(mi.triples), k)
-    catalog = dedup_rows(Tables(spark, root).game_detail)
-    return label_ranked(ranked, mi.index, catalog).orderBy("user_id", "ranks")
+    return label_ranked(ranked, mi.index, Tables(spark, root).game_detail).orderBy("user_id", "ranks")
 
 
 LABEL_RECOMMENDATIONS_SQL = (

@@ -82,9 +82,18 @@ SELECT steamid, CAST(rank AS INTEGER) AS rank, appid, play_time FROM ranked WHER
 
 
 def friend_totals_of(friend_list: DataFrame, owned: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """``user_id, appid, play_time, friend_count`` over friends' deduplicated libraries."""
-    edges = friend_edges(dedup_rows(friend_list), users)
-    return playtime_by_friends(edges, dedup_rows(owned), heavy_from=friend_edges(friend_list, users))
+    """``user_id, appid, play_time, friend_count`` over friends' deduplicated libraries.
+
+    With ``users``, only their lists and their friends' libraries are
+    deduplicated and summed.
+    """
+    if users is not None:
+        wanted = users.select(F.col("user_id").alias("steamid"))
+        friend_list = friend_list.join(wanted, "steamid", "left_semi").select(*friend_list.columns)
+        friends = friend_edges(friend_list).select(F.col("friend_id").alias("steamid"))
+        owned = owned.join(friends, "steamid", "left_semi").select(*owned.columns)
+    edges = friend_edges(dedup_rows(friend_list))
+    return playtime_by_friends(edges, dedup_rows(owned), heavy_from=friend_edges(friend_list))
 
 
 def friend_playtime_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +120,7 @@ def friend_popular_games_of(
     """``user_id, game_name, play_time``: each user's friends' top ``k`` games, named."""
     totals = friend_totals_of(friend_list, owned, users)
     top = top_games(totals, k, per="user_id")
-    return label_friend_games(top, dedup_rows(catalog))
+    return label_friend_games(top, catalog)
 
 
 def friend_popular_games(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from playrec.functions.json import is_json_object, string_field
 from playrec.operators.aggregate import playtime_by_game
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.unnest import flatten_games
@@ -292,3 +293,44 @@ dated AS (SELECT gg.steam_appid, genre, release_year FROM gg JOIN years USING (s
 SELECT genre, release_year, COUNT(DISTINCT dated.steam_appid) AS n_games, CAST(SUM(play_time) AS BIGINT) AS play_time
 FROM dated LEFT JOIN totals ON dated.steam_appid = totals.appid GROUP BY genre, release_year
 """
+
+
+def game_prices(catalog: DataFrame) -> DataFrame:
+    """``appid, currency, price``: the smallest price of each game in each currency, in hundredths."""
+    offer = F.get_json_object("payload", "$.price_overview")
+    found = catalog.where(is_json_object("payload")).select(
+        F.col("steam_appid").alias("appid"),
+        string_field(offer, "currency").alias("currency"),
+        F.from_json("payload", "price_overview struct<final: bigint>")["price_overview"]["final"].alias("price"),
+    )
+    return found.dropna().groupBy("appid", "currency").agg(F.min("price").alias("price"))
+
+
+def library_value_of(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per user and currency, what their priced games cost, and what the unplayed ones among them cost."""
+    unplayed = F.min(F.coalesce(F.col("playtime_forever") == 0, F.lit(False)))
+    games = flatten_games(owned).dropna(subset=["steamid", "appid"]).groupBy("steamid", "appid").agg(unplayed.alias("unplayed"))
+    return games.join(game_prices(catalog), "appid").groupBy("steamid", "currency").agg(
+        F.count("*").alias("priced_games"),
+        F.sum("price").alias("value"),
+        F.sum(F.when(F.col("unplayed"), F.col("price")).otherwise(0)).alias("unplayed_value"),
+    )
+
+
+def library_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each user's library would cost at current store prices."""
+    tables = Tables(spark, root)
+    return library_value_of(tables.user_owned_games, tables.game_detail)
+
+
+LIBRARY_VALUE_SQL = """
+WITH o AS (SELECT steamid, g.appid AS appid, BOOL_AND(COALESCE(g.playtime_forever = 0, FALSE)) AS unplayed
+           FROM user_owned_games, UNNEST(games) AS u(g) WHERE steamid IS NOT NULL AND g.appid IS NOT NULL GROUP BY ALL),
+j AS (SELECT steam_appid AS appid, payload FROM game_detail WHERE steam_appid IS NOT NULL AND json_valid(payload)),
+p AS (SELECT appid, payload ->> '$.price_overview.currency' AS currency, MIN(CAST(payload ->> '$.price_overview.final' AS BIGINT)) AS price
+      FROM j WHERE json_type(payload, '$.price_overview.currency') = 'VARCHAR'
+      AND json_type(payload, '$.price_overview.final') IN ('BIGINT', 'UBIGINT') GROUP BY ALL)
+SELECT steamid, currency, COUNT(*) AS priced_games, CAST(SUM(price) AS BIGINT) AS value,
+       CAST(COALESCE(SUM(price) FILTER (WHERE unplayed), 0) AS BIGINT) AS unplayed_value
+FROM o JOIN p USING (appid) GROUP BY ALL
+"""

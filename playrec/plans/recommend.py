@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from playrec.operators import extract as X
 from playrec.operators import factors as M
-from playrec.operators.dedup import dedup_rows
+from playrec.operators.dedup import dedup_by_key, dedup_rows, nulls_last
 from playrec.operators.joins import label_recommendations as label_ranked
 from playrec.operators.ranking import top_k_per_group
 from playrec.operators.unnest import flatten_games
@@ -33,7 +33,11 @@ def explicit_triples(mi: ModelInput) -> DataFrame:
 
 def implicit_model(mi: ModelInput, store: str | None = None) -> ALSModel:
     """The implicit model over ``mi``; stored with its index under ``store`` when given."""
-    model = M.train_implicit(mi.positive)
+    triples = mi.positive.persist()  # read for the check of ids and for training
+    try:
+        model = M.train_implicit(triples)
+    finally:
+        triples.unpersist()
     if store is not None:
         M.save_model(model, mi.index, store)
     return model
@@ -175,7 +179,10 @@ def personal_recommendations_of(
     ranked_path = f"{out_dir.rstrip('/')}/ranked"
     write_jsonl(ranked_recommendations(model, k), ranked_path)
     ranked = mi.user_idx.sparkSession.read.schema("user_idx bigint, game_id bigint, ranks bigint").json(ranked_path)
-    labelled = label_ranked(ranked, mi.index, dedup_rows(catalog))
+    labelled = label_ranked(ranked, mi.index, catalog)
+    # A game with several catalog names keeps one, so that a user has each rank once.
+    order = [nulls_last("name"), nulls_last("steam_appid"), nulls_last("header_image")]
+    labelled = dedup_by_key(labelled, ["user_id", "ranks"], order)
     if serving is not None:
         write_jdbc(labelled, serving)
     return labelled

@@ -92,6 +92,40 @@ MESSAGES = T.StructType(
     ]
 )
 
+RESPONSE_HEADERS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("retry_after", T.StringType()),
+    ]
+)
+
+LIBRARY_HISTORY = T.StructType(
+    [
+        T.StructField("steamid", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("game_count", T.LongType()),
+        T.StructField("games", T.ArrayType(OWNED_GAME)),
+    ]
+)
+
+TIMED_PLAY = T.StructType(
+    [
+        T.StructField("appid", T.LongType()),
+        T.StructField("playtime_2weeks", T.LongType()),
+        T.StructField("playtime_forever", T.LongType()),
+    ]
+)
+
+RECENT_HISTORY = T.StructType(
+    [
+        T.StructField("steamid", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("total_count", T.LongType()),
+        T.StructField("games", T.ArrayType(TIMED_PLAY)),
+    ]
+)
+
 # The six topics and the schema of their records.
 TOPICS: dict[str, T.StructType] = {
     "user_idx": USER_IDX,
@@ -114,7 +148,14 @@ TOPIC_RECORD_FIELDS: dict[str, list[str]] = {
     "game_detail": ["steam_appid", "name", "header_image"],
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**TOPICS, "responses": RESPONSES, "messages": MESSAGES}
+ALL_TABLES: dict[str, T.StructType] = {
+    **TOPICS,
+    "responses": RESPONSES,
+    "response_headers": RESPONSE_HEADERS,
+    "messages": MESSAGES,
+    "library_history": LIBRARY_HISTORY,
+    "recent_history": RECENT_HISTORY,
+}
 
 
 def message_record_schema(topic: str) -> T.StructType:

@@ -10,6 +10,8 @@ import os
 import duckdb
 
 TABLES = [
+    "library_history",
+    "recent_history",
     "user_idx",
     "user_summary",
     "user_owned_games",

@@ -20,6 +20,9 @@ OWNED = [
     ('{"response":{"game_count":1,"games":[{"appid":"x","playtime_forever":7,"extra":1}]}}', (1, [(None, 7)])),
     ('{"response":{}}', (-1, [])),
     ('{"response":null}', (-1, [])),
+    ('{"response":"{\\"game_count\\":1,\\"games\\":[]}"}', (-1, [])),
+    ('{"response":{"game_count":1,"games":[]}} trailing', (-1, [])),
+    ('{"id":1,"id":2,"response":{"game_count":1,"games":[]}}', (1, [])),
     ("{}", (-1, [])),
     ("<html>rate limited</html>", (-1, [])),
     ('{"response":{"game_count":2,"games":[', (-1, [])),

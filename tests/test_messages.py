@@ -46,14 +46,15 @@ def expected_status(m):
 @pytest.mark.parametrize("scale", SCALES)
 def test_validation_statuses(spark, scale, tmp_path):
     df = Tables(spark, data_dir(scale)).messages
-    got = {(r["topic"], r["partition"], r["offset"]): r["status"] for r in messages.validate_messages_of(df, str(tmp_path / "q")).collect()}
+    got = {(r["topic"], r["partition"], r["offset"]): r["status"] for r in messages.validate_messages_of(df, str(tmp_path / "q"), str(tmp_path / "ok")).collect()}
     want = {}
     for m in raw_messages(scale):
         status = expected_status(m)
         if status != "ok":
             want[(m["topic"], m["partition"], m["offset"])] = status
     assert got == want
-    kept, _ = messages.split_messages(df)
+    kept = spark.read.parquet(str(tmp_path / "ok"))
+    assert kept.columns == df.columns and kept.exceptAll(df).isEmpty()
     assert kept.count() + len(want) == len(raw_messages(scale))
 
 

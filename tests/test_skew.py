@@ -24,11 +24,11 @@ def _bag(df, cols):
     return Counter(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_heavy_keys_are_bounded_and_found(spark):
+def test_heavy_keys_get_parts_by_their_rows(spark):
     links = _skewed_links(spark)
-    found = {r["friend_id"] for r in heavy_keys(links, ["friend_id"], max_heavy=4, min_rows=1).collect()}
-    assert found == {"hot"}
-    assert heavy_keys(links, ["friend_id"], max_heavy=4, min_rows=10_000).count() == 0
+    found = {r["friend_id"]: r["parts"] for r in heavy_keys(links, ["friend_id"], part_rows=25).collect()}
+    assert found["hot"] == 5 and {parts for friend, parts in found.items() if friend != "hot"} == {2}
+    assert heavy_keys(links, ["friend_id"], part_rows=10_000).count() == 0
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -36,10 +36,10 @@ def test_salted_join_equals_plain_join(spark):
     cols = ["user_id", "friend_id", "appid", "play_time"]
     for how in ("inner", "left"):
         plain = links.join(libs, ["friend_id"], how).select(*cols)
-        salted = salted_join(links, libs, ["friend_id"], how, salts=8, spread_by=["user_id"], max_heavy=4, min_rows=1)
+        salted = salted_join(links, libs, ["friend_id"], how, spread_by=["user_id"], part_rows=25)
         assert _bag(salted.select(*cols), cols) == _bag(plain, cols)
         given = salted_join(
-            links, libs, ["friend_id"], how, salts=8, heavy=spark.createDataFrame([("hot",), ("f1",)], "friend_id string")
+            links, libs, ["friend_id"], how, heavy=spark.createDataFrame([("hot", 7), ("f1", 2)], "friend_id string, parts int")
         )
         assert _bag(given.select(*cols), cols) == _bag(plain, cols)
 
@@ -53,7 +53,7 @@ def test_salted_rows_of_a_heavy_key_spread_over_tasks(spark):
             spark.conf.set(k, v)
         links, libs = _skewed_links(spark), _libraries(spark)
         salted = salted_join(
-            links, libs, ["friend_id"], "inner", salts=8, spread_by=["user_id"], max_heavy=4, min_rows=1
+            links, libs, ["friend_id"], "inner", spread_by=["user_id"], part_rows=25
         )
         hot = salted.where(F.col("friend_id") == "hot").select(F.spark_partition_id().alias("p"))
         assert hot.distinct().count() > 1
@@ -76,6 +76,6 @@ def test_friend_totals_with_heavy_friend_match_brute_force(spark):
                     expected_pt[(user, appid)] += pt or 0
         for appid in reached:
             expected_n[(user, appid)] += 1
-    got = playtime_by_friends(links, owned, salts=8, heavy_from=links, min_heavy_rows=1).collect()
+    got = playtime_by_friends(links, owned, heavy_from=links, part_rows=25).collect()
     assert {(r["user_id"], r["appid"]): r["friend_count"] for r in got} == dict(expected_n)
     assert {(r["user_id"], r["appid"]): r["play_time"] or 0 for r in got} == dict(expected_pt)
