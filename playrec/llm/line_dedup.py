@@ -21,25 +21,25 @@ from playrec.llm.components import connected_components
 from playrec.llm.key_filter import with_likely_keys
 from playrec.session import work_dir
 
-#: Characters of a shingle.
-SHINGLE = 8
+#: A shingle is up to 8 characters from the start of a word on, or from any letter of a script without spaces.
+SHINGLE = r"(?s)(?<![\\p{Ll}\\p{Lu}\\p{N}\\p{M}])(?=[\\p{L}\\p{N}])(?=(.{1,8}))"
 #: Smallest shingle hashes from which a line's bands are cut.
 SKETCH = 32
 #: Bands are 2**BAND_BITS runs of ROWS hashes: 0.99 of the pairs with a similarity of 0.8 share one.
 BAND_BITS, ROWS = 3, 3
+#: Lines of a band with which its others are compared.
+PIVOTS = 4
 
 
 def shingle_hashes(line: str) -> str:
-    """SQL for the distinct hashes of all character shingles of a line; a shorter line is one shingle."""
-    return (
-        f"array_distinct(transform(array(encode({line}, 'utf-16le')), b -> transform("
-        f"sequence(0, greatest(length(b) div 2 - {SHINGLE}, 0)), i -> xxhash64(substring(b, 2 * i + 1, {2 * SHINGLE}))))[0])"
-    )
+    """SQL for the distinct hashes of a line's shingles; a line without letters or digits is one shingle."""
+    found = f"transform(regexp_extract_all({line}, '{SHINGLE}', 1), x -> xxhash64(x))"
+    return f"transform(array({found}), h -> if(size(h) = 0, array(xxhash64({line})), array_distinct(h)))[0]"
 
 
 def bands(line: str) -> Column:
     """Keys of the line's bands; two lines are candidates if they share one."""
-    sketch = f"array_sort(transform(slice(array_sort({shingle_hashes(line)}), 1, {SKETCH}), x -> xxhash64(x)))"
+    sketch = f"sort_array(transform(slice(sort_array({shingle_hashes(line)}), 1, {SKETCH}), x -> xxhash64(x)))"
     part = lambda x: f"shiftright({x}, {64 - BAND_BITS})"
     run = ", ".join(f"get(s, (i + {k}) % size(s))" for k in range(ROWS))
     starts = f"filter(sequence(0, size(s) - 1), i -> i = 0 OR {part('s[i]')} <> {part('s[i - 1]')})"
@@ -66,18 +66,18 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     distinct = kept("distinct", distinct)
 
     each = distinct.select(F.explode(F.array_distinct("bands")).alias("band"), "hash")
-    shared = kept("shared", each.groupBy("band").agg(F.min("hash").alias("pivot"), F.count("*").alias("lines")).where("lines > 1"))
-    members = kept("members", with_likely_keys(each, shared, "band").join(shared.select("band", "pivot"), "band"))
+    shared = kept("shared", each.groupBy("band").count().where("count > 1").select("band"))
+    members = kept("members", with_likely_keys(each, shared, "band").join(shared, "band", "left_semi"))
     texts = with_likely_keys(_lines(docs).select("hash", "line"), members, "hash")
     texts = kept("texts", texts.groupBy("hash").agg(F.first("line").alias("line")))
 
-    # Within a band all lines are compared with its first one, and those that differ from it with all others.
-    # So every similar pair is connected, at a cost that grows with the lines that are out of place.
-    near = kept("near", _similar(members.where("hash <> pivot").select(F.col("pivot").alias("a"), F.col("hash").alias("b")).distinct(), texts, similarity))
-    apart = members.where("hash <> pivot").join(near.select(F.col("a").alias("pivot"), F.col("b").alias("hash")), ["pivot", "hash"], "left_anti")
-    others = members.where("hash <> pivot").select("band", F.col("hash").alias("other"))
-    pairs = apart.select("band", "hash").join(others, "band").where("hash <> other").select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
-    near = near.union(kept("rest", _similar(pairs, texts, similarity)))
+    # Lines of a band are compared with a few of them, not with each other.  Similar lines share several
+    # bands, each with other pivots, so they are connected even where one band mixes many kinds of lines.
+    drawn = [F.min_by("hash", F.xxhash64("band", "hash", F.lit(k))) for k in range(PIVOTS)]
+    pivots = members.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
+    pairs = members.join(pivots, "band").select("hash", F.explode("pivots").alias("pivot")).where("hash <> pivot")
+    pairs = pairs.select(F.least("hash", "pivot").alias("a"), F.greatest("hash", "pivot").alias("b")).distinct()
+    near = kept("near", _similar(pairs, texts, similarity))
 
     groups = connected_components(near).select(F.col("node").alias("hash"), "component")
     grouped = distinct.drop("bands").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
