@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words kept with their numbers in one Python worker.
-STORED_WORDS = 1_000_000
+STORED_WORDS = 200_000
 
 
 class WordNumbers(dict):
