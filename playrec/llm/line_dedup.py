@@ -37,13 +37,14 @@ def shingle_hashes(line: str) -> str:
     return f"transform(array({found}), h -> if(size(h) = 0, array(xxhash64({line})), array_distinct(h)))[0]"
 
 
-def bands(line: str) -> Column:
-    """Keys of the line's bands; two lines are candidates if they share one."""
-    sketch = f"sort_array(transform(slice(sort_array({shingle_hashes(line)}), 1, {SKETCH}), x -> xxhash64(x)))"
+def signature(line: str) -> Column:
+    """``size``, the number of a line's shingles, and ``bands``; two lines are candidates if they share a band."""
+    sketch = f"sort_array(transform(slice(sort_array(h), 1, {SKETCH}), x -> xxhash64(x)))"
     part = lambda x: f"shiftright({x}, {64 - BAND_BITS})"
     run = ", ".join(f"get(s, (i + {k}) % size(s))" for k in range(ROWS))
     starts = f"filter(sequence(0, size(s) - 1), i -> i = 0 OR {part('s[i]')} <> {part('s[i - 1]')})"
-    return F.expr(f"transform(array({sketch}), s -> transform({starts}, i -> xxhash64({run})))[0]")
+    bands = f"transform(array({sketch}), s -> transform({starts}, i -> xxhash64({run})))[0]"
+    return F.expr(f"transform(array({shingle_hashes(line)}), h -> struct(size(h) AS size, {bands} AS bands))[0]")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -61,11 +62,11 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    signed = kept("signed", _lines(docs).select("doc_id", "at", "hash", bands("line").alias("bands")))
-    distinct = signed.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
+    signed = kept("signed", _lines(docs).select("doc_id", "at", "hash", signature("line").alias("signature")).select("doc_id", "at", "hash", "signature.*"))
+    distinct = signed.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     distinct = kept("distinct", distinct)
 
-    each = distinct.select(F.explode(F.array_distinct("bands")).alias("band"), "hash")
+    each = distinct.select(F.explode(F.array_distinct("bands")).alias("band"), "hash", "size")
     shared = kept("shared", each.groupBy("band").count().where("count > 1").select("band"))
     members = kept("members", with_likely_keys(each, shared, "band").join(shared, "band", "left_semi"))
     texts = with_likely_keys(_lines(docs).select("hash", "line"), members, "hash")
@@ -73,17 +74,20 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     # Lines of a band are compared with a few of them, not with each other.  Similar lines share several
     # bands, each with other pivots, so they are connected even where one band mixes many kinds of lines.
-    drawn = [F.min_by("hash", F.xxhash64("band", "hash", F.lit(k))) for k in range(PIVOTS)]
+    drawn = [F.min_by(F.struct("hash", "size"), F.xxhash64("band", "hash", F.lit(k))) for k in range(PIVOTS)]
     pivots = members.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
-    pairs = members.join(pivots, "band").select("hash", F.explode("pivots").alias("pivot")).where("hash <> pivot")
-    pairs = pairs.select(F.least("hash", "pivot").alias("a"), F.greatest("hash", "pivot").alias("b")).distinct()
+    pairs = members.join(pivots, "band").select("hash", "size", F.explode("pivots").alias("pivot"))
+    # Sets of too unequal sizes cannot be similar.
+    alike = F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size")
+    pairs = pairs.where(alike & (F.col("hash") != F.col("pivot.hash")))
+    pairs = pairs.select(F.least("hash", "pivot.hash").alias("a"), F.greatest("hash", "pivot.hash").alias("b")).distinct()
     near = kept("near", _similar(pairs, texts, similarity))
 
     groups = connected_components(near).select(F.col("node").alias("hash"), "component")
-    grouped = distinct.drop("bands").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    grouped = distinct.drop("bands", "size").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("keep"), F.sum("n").alias("lines")).where("lines > 1")
     known = kept("known", grouped.join(firsts, "component").select("hash", "keep"))
-    found = with_likely_keys(signed.drop("bands"), known, "hash").join(known, "hash")
+    found = with_likely_keys(signed.drop("bands", "size"), known, "hash").join(known, "hash")
     return found.where(~F.struct("doc_id", "at").eqNullSafe(F.col("keep"))).select("doc_id", "at")
 
 
