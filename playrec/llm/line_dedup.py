@@ -22,7 +22,7 @@ from playrec.llm.key_filter import with_likely_keys
 from playrec.session import work_dir
 
 #: A shingle is up to 8 characters from the start of a word on, or from any letter of a script without spaces.
-SHINGLE = r"(?s)(?<![\\p{Ll}\\p{Lu}\\p{N}\\p{M}])(?=[\\p{L}\\p{N}])(?=(.{1,8}))"
+SHINGLE = r"(?s)(?=([\\p{L}\\p{N}].{0,7})).\\w*[\\p{Ll}\\p{Lu}\\p{N}\\p{M}]*"
 #: Smallest shingle hashes from which a line's bands are cut.
 SKETCH = 32
 #: Bands are 2**BAND_BITS runs of ROWS hashes: 0.99 of the pairs with a similarity of 0.8 share one.
