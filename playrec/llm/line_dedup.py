@@ -21,8 +21,8 @@ from playrec.llm.components import connected_components
 from playrec.llm.key_filter import with_likely_keys
 from playrec.session import work_dir
 
-#: A shingle is up to 8 characters from the start of a word on, or from any letter of a script without spaces.
-SHINGLE = r"(?s)(?=([\\p{L}\\p{N}].{0,7})).\\w*[\\p{Ll}\\p{Lu}\\p{N}\\p{M}]*"
+#: Characters of a shingle; one starts at each character.
+SHINGLE = 8
 #: Smallest shingle hashes from which a line's bands are cut.
 SKETCH = 32
 #: Bands are 2**BAND_BITS runs of ROWS hashes: 0.99 of the pairs with a similarity of 0.8 share one.
@@ -32,9 +32,11 @@ PIVOTS = 4
 
 
 def shingle_hashes(line: str) -> str:
-    """SQL for the distinct hashes of a line's shingles; a line without letters or digits is one shingle."""
-    found = f"transform(regexp_extract_all({line}, '{SHINGLE}', 1), x -> xxhash64(x))"
-    return f"transform(array({found}), h -> if(size(h) = 0, array(xxhash64({line})), array_distinct(h)))[0]"
+    """SQL for the distinct hashes of all character shingles of a line; a shorter line is one shingle."""
+    return (
+        f"array_distinct(transform(array(encode({line}, 'utf-16le')), b -> transform("
+        f"sequence(0, greatest(length(b) div 2 - {SHINGLE}, 0)), i -> xxhash64(substring(b, 2 * i + 1, {2 * SHINGLE}))))[0])"
+    )
 
 
 def signature(line: str) -> Column:

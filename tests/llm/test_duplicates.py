@@ -5,7 +5,6 @@ import re
 
 import numpy as np
 import pytest
-import regex
 import xxhash
 
 from playrec.llm import line_dedup, simhash
@@ -74,11 +73,8 @@ def test_components_of_a_chain_a_star_and_nulls(spark):
     assert found == {k: 100 for k in range(101, 161)} | {k: 7 for k in range(1000, 1100)}
 
 
-SHINGLE_START = regex.compile(r"(?<![\p{Ll}\p{Lu}\p{N}\p{M}])(?=[\p{L}\p{N}])")
-
-
 def plain_lines(docs):
-    shingles = lambda text: {text[m.start() : m.start() + 8] for m in SHINGLE_START.finditer(text)} or {text}
+    shingles = lambda text: {text[i : i + 8] for i in range(max(1, len(text) - 7))}
     lines = [line for _, text in docs for line in (text or "").split("\n") if line.strip()]
     sets = [shingles(line) for line in lines]
     group = groups(len(lines), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
@@ -121,3 +117,9 @@ def test_lines_equal_a_comparison_of_all_pairs(spark):
     emptied = {row.doc_id for row in line_dedup.dedup_lines(frame, keep_emptied=False).collect()}
     assert 82 not in emptied and {80, 81, 83, 84} <= emptied
     assert line_dedup.dedup_lines(frame.where("false")).count() == 0
+
+
+def test_lines_that_differ_late_in_their_words_stay(spark):
+    lines = ["Introduction", "Introducing", "10000000000000017", "10000000000999999", "Introduction"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [row.text for row in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()] == [*lines[:4], ""]
