@@ -27,8 +27,10 @@ SHINGLE = 8
 SKETCH = 32
 #: Bands are 2**BAND_BITS runs of ROWS hashes: 0.99 of the pairs with a similarity of 0.8 share one.
 BAND_BITS, ROWS = 3, 3
-#: Lines of a band with which its others are compared.
+#: Lines of a band with which its others are compared first.
 PIVOTS = 4
+#: Lines of a band that one task compares with as many others.
+PART = 2000
 
 
 def shingle_hashes(line: str) -> str:
@@ -74,16 +76,17 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = with_likely_keys(_lines(docs).select("hash", "line"), members, "hash")
     texts = kept("texts", texts.groupBy("hash").agg(F.first("line").alias("line")))
 
-    # Lines of a band are compared with a few of them, not with each other.  Similar lines share several
-    # bands, each with other pivots, so they are connected even where one band mixes many kinds of lines.
+    # A few lines of each band are compared with all its others, which connects most near copies.
     drawn = [F.min_by(F.struct("hash", "size"), F.xxhash64("band", "hash", F.lit(k))) for k in range(PIVOTS)]
-    pivots = members.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
-    pairs = members.join(pivots, "band").select("hash", "size", F.explode("pivots").alias("pivot"))
-    # Sets of too unequal sizes cannot be similar.
-    alike = F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size")
-    pairs = pairs.where(alike & (F.col("hash") != F.col("pivot.hash")))
-    pairs = pairs.select(F.least("hash", "pivot.hash").alias("a"), F.greatest("hash", "pivot.hash").alias("b")).distinct()
-    near = kept("near", _similar(pairs, texts, similarity))
+    pivots = kept("pivots", members.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"), F.count("*").alias("lines")))
+    pairs = members.join(pivots, "band").select(F.struct("hash", "size").alias("x"), F.explode("pivots").alias("y"))
+    near = kept("near", _similar(_comparable(pairs, similarity), texts, similarity))
+
+    # The rest of a band is compared in full, but for lines that are connected already.
+    groups = connected_components(near).select(F.col("node").alias("hash"), "component")
+    rest = members.join(pivots.where(F.col("lines") > F.size("pivots") + 1), "band").where("NOT array_contains(pivots.hash, hash)")
+    rest = rest.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    near = near.union(kept("others", _similar(_comparable(_unconnected(rest), similarity), texts, similarity)))
 
     groups = connected_components(near).select(F.col("node").alias("hash"), "component")
     grouped = distinct.drop("bands", "size").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
@@ -93,6 +96,26 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return found.where(~F.struct("doc_id", "at").eqNullSafe(F.col("keep"))).select("doc_id", "at")
 
 
+def _unconnected(members: DataFrame) -> DataFrame:
+    """All pairs ``x``, ``y`` of lines that share a band but no component.
+
+    A band of many ``lines`` is cut into parts, and each two parts meet under a
+    key of their own, so that its pairs are spread over many tasks.
+    """
+    parts = F.ceil(F.col("lines") / PART)
+    cut = members.select("band", "component", F.struct("hash", "size").alias("line"), parts.alias("parts"), F.pmod(F.xxhash64("hash"), parts).alias("part"))
+    x = cut.select("band", F.col("part").alias("i"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("j"), F.col("line").alias("x"), F.col("component").alias("own"))
+    y = cut.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "part")).alias("i"), F.col("part").alias("j"), F.col("line").alias("y"), F.col("component").alias("other"))
+    return x.join(y, ["band", "i", "j"]).where("own <> other AND (i < j OR x.hash < y.hash)").select("x", "y")
+
+
+def _comparable(pairs: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` of line hashes, without those whose sets are of too unequal sizes to be similar."""
+    alike = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
+    pairs = pairs.where(alike & (F.col("x.hash") != F.col("y.hash")))
+    return pairs.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` of line hashes whose shingles have at least this Jaccard similarity."""
     both = pairs.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("x")), "a")

@@ -123,3 +123,16 @@ def test_lines_that_differ_late_in_their_words_stay(spark):
     lines = ["Introduction", "Introducing", "10000000000000017", "10000000000999999", "Introduction"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert [row.text for row in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()] == [*lines[:4], ""]
+
+
+def test_pairs_among_many_lines_of_one_kind_are_found(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART", 50)  # so that bands are cut
+    rng = random.Random(6)
+    drawn = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    common, lines = drawn(200), []
+    for _ in range(250):
+        own = drawn(50)
+        lines += [common + own + drawn(4), common + own + drawn(4)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {row.doc_id: row.text for row in line_dedup.dedup_lines(docs).collect()}
+    assert found == plain_lines(list(enumerate(lines)))
