@@ -3,8 +3,9 @@
 A text becomes a vector of hashed character n-grams, weighted by TF-IDF and
 scaled to length 1.  The training texts of each language are clustered, since
 one language holds several kinds of text, and a new text takes the language of
-the centroid with the largest cosine.  A text that is far from all centroids
-is in no language the model knows and is marked as rejected.
+the centroid with the largest cosine.  A text that is farther from all
+centroids than nearly all known texts of its length is in no language the model
+knows and is marked as rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ DIMENSIONS = 1 << 13
 GRAMS = (1, 2, 3)
 #: Characters hashed at a time.
 PART = 1 << 20
+#: Characters to which training texts are cut to learn how near texts of each length lie.
+CUTS = (8, 16, 32, 64, 128, 512, 2048)
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 PREDICTED = "doc_id long, lang_pred string, score double, rejected boolean"
@@ -47,11 +50,12 @@ def gram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages, and the smallest cosine each accepts."""
+    """Centroids with their languages, and the smallest cosines accepted for texts of some sizes (logarithms of n-gram counts)."""
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
+    sizes: np.ndarray
     least: np.ndarray
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
@@ -64,15 +68,15 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         near = self.centroids @ self.vector(counts)
         best = int(np.argmax(near))
-        return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < self.least[best])
+        return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < np.interp(np.log(counts.sum()), self.sizes, self.least))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
 
-def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids by k-means on the unit sphere, started from vectors far from each other; and the nearest of each row."""
+def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
+    """Centroids by k-means on the unit sphere, started from vectors far from each other."""
     chosen = [0]
     for _ in range(1, min(k, len(vectors))):
         chosen.append(int(np.argmin((vectors @ vectors[chosen].T).max(axis=1))))
@@ -80,16 +84,35 @@ def _clusters(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray
     for _ in range(rounds):
         own = np.argmax(vectors @ centroids.T, axis=1)
         centroids = np.stack([_unit(vectors[own == c].mean(axis=0)) if (own == c).any() else centroids[c] for c in range(len(centroids))])
-    return centroids, np.argmax(vectors @ centroids.T, axis=1)
-
-
-def train(docs: DataFrame, usable: Column | None = None, per_language: int = 400, clusters: int = 4, slack: float = 0.2) -> LanguageModel:
+    return centroids
+
+
+def _least_cosines(texts: list[str], vectors: np.ndarray, labels: np.ndarray, weights: np.ndarray, clusters: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of texts and the smallest cosine to accept at each, from texts that the centroids were not learned from."""
+    half = np.arange(len(texts)) % 2
+    sizes, near = [[] for _ in CUTS], [[] for _ in CUTS]
+    for h in (0, 1):
+        learned = [_clusters(vectors[own], clusters) for x in sorted(set(labels)) if (own := (labels == x) & (half != h)).any()]
+        if not learned:
+            continue
+        centroids = np.concatenate(learned)
+        for text in texts[h::2]:
+            for c, cut in enumerate(CUTS):
+                if len(text) >= cut and (counts := gram_counts(text[:cut])) is not None:
+                    sizes[c].append(np.log(counts.sum()))
+                    near[c].append((centroids @ _unit(np.sqrt(counts) * weights)).max())
+    known = [(np.median(x), slack * np.quantile(y, 0.005)) for x, y in zip(sizes, near) if x]
+    at, least = zip((0.0, 0.0), *known)
+    return np.array(at), np.array(least)
+
+
+def train(docs: DataFrame, usable: Column | None = None, per_language: int = 400, clusters: int = 4, slack: float = 0.9) -> LanguageModel:
     """Learn from up to ``per_language`` rows of each ``lang`` for which ``usable`` holds.
 
     Rows are chosen by a hash of ``doc_id``, so the choice doesn't depend on
-    how they are stored.  A centroid accepts texts whose cosine is at least
-    ``slack`` times that of its farthest hundredth of training texts; longer
-    and purer texts than those lie nearer, so this spares short ones.
+    how they are stored.  Each half of them is compared with centroids of the other
+    half, whole and cut short.  A text is accepted if its cosine is at least
+    ``slack`` times the one that all but 0.005 of those of its length reach.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = known if usable is None else known.where(usable)
@@ -97,27 +120,23 @@ def train(docs: DataFrame, usable: Column | None = None, per_language: int = 400
     chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     rows = known.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"]).orderBy("lang", F.xxhash64("doc_id"))
 
-    languages, counts = [], []
+    languages, counts, texts = [], [], []
     for row in rows.toLocalIterator():
         if (found := gram_counts(row.text)) is not None:
             languages.append(row.lang)
             counts.append(np.sqrt(found).astype(np.float32))
+            texts.append(row.text[: CUTS[-1]])
     if not counts:
-        return LanguageModel(np.ones(DIMENSIONS), np.empty((0, DIMENSIONS)), (), np.empty(0))
+        return LanguageModel(np.ones(DIMENSIONS), np.empty((0, DIMENSIONS)), (), np.zeros(1), np.zeros(1))
     roots = np.stack(counts)
     weights = np.log((1 + len(roots)) / (1 + (roots > 0).sum(axis=0))) + 1
     vectors, labels = _unit(roots * weights.astype(np.float32)), np.array(languages)
-    centroids, names, least = [], [], []
+    centroids, names = [], []
     for language in sorted(set(languages)):
-        own = vectors[labels == language]
-        middle, nearest = _clusters(own, clusters)
-        near = (own * middle[nearest]).sum(axis=1)
-        for c in range(len(middle)):
-            if (nearest == c).any():
-                centroids.append(middle[c])
-                names.append(language)
-                least.append(slack * float(np.quantile(near, 0.01)))
-    return LanguageModel(weights, np.stack(centroids), tuple(names), np.array(least))
+        middle = _clusters(vectors[labels == language], clusters)
+        centroids.append(middle)
+        names += [language] * len(middle)
+    return LanguageModel(weights, np.concatenate(centroids), tuple(names), *_least_cosines(texts, vectors, labels, weights, clusters, slack))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

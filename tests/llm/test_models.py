@@ -6,7 +6,7 @@ import pytest
 
 from playrec.llm import language, quality
 
-ALPHABETS = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ung", "ei", "ber", "st"], "cc": ["ção", "ñi", "qué", "ar", "os"]}
+ALPHABETS = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ung", "ei", "ber", "st"], "cc": ["ção", "ñi", "qué", "ar", "os"], "dd": ["ak", "ol", "im", "ut", "en"]}
 
 
 def text_in(rng, lang, words):
@@ -32,6 +32,14 @@ def test_languages(docs):
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {*range(300), 904}
 
 
+def test_an_unknown_language_of_the_same_script_is_rejected(docs):
+    model = language.train(docs, docs.doc_id % 2 == 0)
+    rng = random.Random(2)
+    rejected = lambda lang, words: sum(model.predict(text_in(rng, lang, words))[2] for _ in range(100))
+    assert rejected("dd", 20) >= 95 and rejected("dd", 60) >= 95
+    assert all(rejected(lang, words) <= 2 for lang in ("aa", "bb", "cc") for words in (1, 3, 20, 60, 500))
+
+
 def test_no_labelled_text_gives_no_language(docs):
     model = language.train(docs.where("lang IS NULL"))
     assert {row.lang_pred for row in language.predict_languages(docs, model).collect()} == {"und"}
