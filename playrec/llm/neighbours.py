@@ -93,11 +93,12 @@ class _Search:
         slack = own.length[q, None] * block.error[c] + own.error[q, None] * (block.length[c] + block.error[c])
         slack += 1e-9 * (own.length[q, None] + own.error[q, None]) * (block.length[c] + block.error[c])  # of the sums themselves
         least = self.least[q]
+        other = own.ids[q, None] != block.ids[c]
         if product.shape[1] > k:
-            # One more than k, since one of the candidates may be the query itself.
-            sure = np.partition(product - slack, -k - 1, axis=1)[:, -k - 1]
+            # Rows with the query's own id are no neighbours, however many there are.
+            sure = np.partition(np.where(other, product - slack, -np.inf), -k, axis=1)[:, -k]
             least = np.maximum(least, sure)
-        i, j = np.nonzero((product + slack >= least[:, None]) & (own.ids[q, None] != block.ids[c]))
+        i, j = np.nonzero((product + slack >= least[:, None]) & other)
         for at in range(0, len(i), 1 << 17):
             a, b = i[at : at + (1 << 17)] + q.start, j[at : at + (1 << 17)] + c.start
             scores = np.einsum("ij,ij->i", own.vectors[a], block.vectors[b])

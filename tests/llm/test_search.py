@@ -34,6 +34,18 @@ def test_neighbours_equal_a_full_search(spark, monkeypatch, size):
         assert [k for k, _ in got] == want and np.allclose([s for _, s in got], scores[want])
 
 
+def test_rows_that_repeat_a_querys_id_displace_no_neighbour(spark):
+    vectors = np.random.default_rng(8).normal(size=(300, 8))
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows + 40 * [(k, (3 * vectors[k]).tolist()) for k in range(5)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for row in neighbours.nearest_vectors(frame, spark.createDataFrame(rows[:5], frame.schema), k=7).collect():
+        found[row.query_id].append(row.score)
+    for query in range(5):
+        others = [v.dot(vectors[query]) * scale for k, v in enumerate(vectors) if k != query for scale in ([1] + [3] * 40 if k < 5 else [1])]
+        assert np.allclose(sorted(found[query]), sorted(others)[-7:])
+
+
 def test_few_and_no_candidates(spark):
     frame = spark.createDataFrame([(k, [1.0, k / 2]) for k in range(3)], "vec_id long, embedding array<float>")
     assert neighbours.nearest_vectors(frame, frame, k=20).count() == 6
