@@ -5,7 +5,8 @@ the mark.  Here each e-mail address, number, IP address, secret and titled name
 becomes another one that looks alike: numbers keep their length and separators,
 secrets their alphabet, and names their script and the gender of their title.
 New e-mail addresses lie in reserved domains and new IP addresses in a reserved
-range, so that they reach nobody.
+range, so that they reach nobody.  A name found after a title is also replaced
+where it stands alone in the same text.
 
 A replacement depends on the value and a key.  One person stays one person in
 all documents, however the number is punctuated, and nobody without the key
@@ -21,8 +22,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playrec.session import work_dir
 
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Sra|Srta|Госпожа"
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Sra|Srta|Señora|Señorita|Госпожа"
 MALE = "Mr|Herr|Monsieur|Sr|Señor|Господин"
+#: One word of a name, such as Smith, McDonald, O'Brien or Jean-Luc.
+NAME = r"\p{Lu}(?=[\p{L}\p{M}]|['’]\p{Lu}|-\p{L})[\p{L}\p{M}]*+(?:(?:['’]\p{Lu}|-\p{L})[\p{L}\p{M}]*+){0,8}+"
+#: Any word that may be a name.
+MENTION = rf"(?<![\p{{L}}\p{{M}}\p{{N}}_]){NAME}(?![\p{{N}}_])"
 SECRET = r"(?i:token|secret|password|passwd|api[_-]?key)"
 
 #: What is found, in the order in which it is tried at each place.
@@ -35,7 +40,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     "local phone": r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])",
     "social security": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"\b(?:{FEMALE}|{MALE})\.? {NAME}(?: {NAME})?",
 }
 # The card's group is numbered within its own pattern; no other pattern has one.
 ANY = "|".join(PATTERNS.values())
@@ -130,6 +135,20 @@ def in_format_of(value: Column, new: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, add, lambda done: done["text"])
 
 
+def with_names_replaced(text: Column, names: Column) -> Column:
+    """``text`` with each mention of one of the ``names`` (a list of ``value`` and ``new``) replaced."""
+
+    def replaced(word: Column) -> Column:
+        # A name may be the beginning of a compound, as in Smith-led.
+        start = F.substring_index(word, "-", 1)
+        new = lambda value: F.get(F.filter(names, lambda name: name["value"] == value), F.lit(0))["new"]
+        return F.coalesce(new(word), F.concat(new(start), F.substr(word, F.length(start) + 1)), word)
+
+    words = F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+    pieces = F.zip_with(F.split(text, MENTION, -1), words, lambda gap, word: F.concat(gap, F.coalesce(replaced(word), F.lit(""))))
+    return F.when(F.size(names) > 0, F.array_join(pieces, "")).otherwise(text)
+
+
 def distinct_replacements(values: DataFrame, key: str) -> DataFrame:
     """``kind``, ``identity`` and ``new`` for each distinct value, no two alike."""
     spark, folder = values.sparkSession, work_dir(values.sparkSession, "surrogates")
@@ -165,13 +184,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     new = distinct_replacements(parts.where("kind IS NOT NULL"), key)
     text = F.when(F.col("kind").isNull(), F.col("value")).when(F.col("kind") == "number", in_format_of(F.col("value"), F.col("new")))
     text = text.when((F.col("kind") == "email") & (F.col("value") == F.upper("value")), F.upper("new")).otherwise(F.col("new"))
-    whole = parts.join(new, ["kind", "identity"], "left").select("match", F.struct("part", text.alias("text")).alias("own"))
+    name = F.when(F.col("kind").isin("f", "m", "family"), F.struct((F.col("kind") != "family").alias("given"), "value", "new"))
+    whole = parts.join(new, ["kind", "identity"], "left").select("match", F.struct("part", text.alias("text")).alias("own"), name.alias("name"))
     joined = F.array_join(F.transform(F.array_sort(F.collect_list("own")), lambda x: x["text"]), "")
-    whole = whole.groupBy("match").agg(joined.alias("new"))
+    whole = whole.groupBy("match").agg(joined.alias("new"), F.collect_list("name").alias("names"))
 
-    each = found.join(whole, "match").groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("at", "new"))).alias("news"))
+    each = found.join(whole, "match").groupBy("row_key").agg(
+        F.array_sort(F.collect_list(F.struct("at", "new"))).alias("news"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names")
+    )
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.md5("text").alias("row_key")).join(each, "row_key", "left")
     between = F.split("row.text", ANY, -1)
-    pieces = F.zip_with(between, F.transform("news", lambda x: x["new"]), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    pieces = F.zip_with(between, F.transform("news", lambda x: x["new"]), lambda gap, new: F.concat(with_names_replaced(gap, F.col("names")), F.coalesce(new, F.lit(""))))
     replaced = F.when(F.col("news").isNull(), F.col("row.text")).otherwise(F.array_join(pieces, ""))
     return rows.select(*[(replaced if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])

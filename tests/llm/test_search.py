@@ -150,6 +150,23 @@ def test_personal_data(spark):
     assert surrogates.replace_personal_data(frame.where("false"), "key").count() == 0
 
 
+def test_a_name_is_replaced_wherever_its_text_repeats_it(spark):
+    # The people are made up for the test.
+    texts = [
+        "Smith's day: Mrs. Clara Smith wrote. Smith said, and Clara left the Smith-led Smithsonian.", "Mr. McDonald met Mr. O'Brien. O'Brien and McDonald spoke.",
+        "Señora García-López y Señor Ruiz. García-López habla.", "Smith wrote to a@firm.test.", "Mr. Smith " + "X" * 100_000,
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {row.doc_id: row.text for row in surrogates.replace_personal_data(frame, "key").collect()}
+    first, given, family = re.fullmatch(r"(\w+)'s day: Mrs\. (\w+) (\w+) wrote\. \1 said, and \2 left the \1-led Smithsonian\.", new[0]).groups()
+    assert first == family != "Smith" and given != "Clara"
+    one, other = re.fullmatch(r"Mr\. (\w+) met Mr\. (\w+)\. \2 and \1 spoke\.", new[1]).groups()
+    assert one != other and "Donald" not in new[1] and "Brien" not in new[1]
+    assert re.fullmatch(r"Señora (\w+) y Señor \w+\. \1 habla\.", new[2]) and "García" not in new[2]
+    assert new[3].startswith("Smith wrote to ") and "firm" not in new[3]
+    assert "Smith" not in new[4]
+
+
 def test_clashing_replacements_are_drawn_again(spark):
     values = spark.createDataFrame([("family", f"Name{k}") for k in range(3000)] + [("email", f"{c}@x.test") for c in "abcdefghijklmnopqrstuvwxyz"], "kind string, identity string")
     found = surrogates.distinct_replacements(values, "key").collect()
