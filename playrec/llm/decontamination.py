@@ -7,7 +7,7 @@ the texts are compared word by word on the same alignment, which tells a quoted
 passage, with some words substituted, from a common phrase.
 
 The two masks together find every overlap of 13 words with 2 substitutions and
-every one of 15 words with 3.
+every one of 15 words with 3.  Shorter items have two shorter masks as well.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 from playrec.llm.words import WordNumbers
 
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+#: Masks for items of fewer than SHORT words, in which the others may not fit between substitutions.
+SHORT_MASKS, SHORT = ((0, 1, 2), (0, 1, 3)), 13
 #: Shorter benchmark items cannot be told from ordinary phrases.
 LEAST_WORDS = 5
 #: Words of benchmark text that one pass over the documents looks for.
@@ -59,8 +61,8 @@ class SeedIndex:
         numbered = [(item_id, word_numbers(text)) for item_id, text in items]
         self.items = [(item_id, words) for item_id, words in numbered if len(words) >= LEAST_WORDS]
         self.hashes, self.places, self.maybe = [], [], []
-        for mask in MASKS:
-            each = [seeds(words, mask) for _, words in self.items]
+        for mask in MASKS + SHORT_MASKS:
+            each = [seeds(words if mask in MASKS or len(words) < SHORT else words[:0], mask) for _, words in self.items]
             hashes = np.concatenate([np.empty(0, np.int64), *each])
             places = np.array([(k, at) for k, found in enumerate(each) for at in range(len(found))], np.int64).reshape(-1, 2)
             order = np.argsort(hashes, kind="stable")
@@ -73,11 +75,11 @@ class SeedIndex:
     def leaks(self, words: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, int, float]]:
         """The best overlap with each item: its id, first word in the text, words, and share of equal ones."""
         alignments: dict[tuple[int, int], None] = {}
-        for mask, hashes, places, maybe in zip(MASKS, self.hashes, self.places, self.maybe):
+        for mask, hashes, places, maybe in zip(MASKS + SHORT_MASKS, self.hashes, self.places, self.maybe):
+            if not len(hashes):
+                continue
             found = seeds(words, mask)
             at = np.flatnonzero(maybe[found & (len(maybe) - 1)])
-            if not len(at) or not len(hashes):
-                continue
             first, last = np.searchsorted(hashes, found[at]), np.searchsorted(hashes, found[at], "right")
             for p, a, b in zip(at[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist()):
                 for k, own in places[a:b].tolist():

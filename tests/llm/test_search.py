@@ -85,6 +85,15 @@ def test_masks_find_every_overlap(words, changed):
         assert any(not any(at + k in gone for k in mask) for mask in decontamination.MASKS for at in range(words - mask[-1]))
 
 
+@pytest.mark.parametrize("words", range(5, 15))
+def test_short_items_are_found_with_every_allowed_change(words):
+    item = [f"w{k}" for k in range(words)]
+    index = decontamination.SeedIndex([(1, " ".join(item))])
+    for gone in combinations(range(1, words - 1), words // 5):
+        text = " ".join(["before", *("other" if k in gone else word for k, word in enumerate(item)), "after"])
+        assert [leak[:3] for leak in index.leaks(decontamination.word_numbers(text), 13, 0.8)] == [(1, 1, words)]
+
+
 def test_longest_overlap_equals_trying_all():
     rng = random.Random(2)
     for _ in range(300):
