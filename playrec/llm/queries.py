@@ -10,8 +10,9 @@ from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playrec.llm import decontamination, language, line_dedup, neighbours, packing, quality, sharding, simhash, surrogates, token_planes
+from playrec.llm import conversation_trie, decontamination, language, line_dedup, mixing, neighbours, packing, phrases, quality, sharding, simhash, surrogates, token_planes
 from playrec.llm.tokens import tokenizer_file
+from playrec.operators.indexing import dense_index
 from playrec.session import work_dir
 
 
@@ -95,3 +96,28 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_dir(spark, "token-files")
     manifest = token_planes.write_token_files(table(spark, sf_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
     return token_planes.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases in each language whose words stand together most beyond chance."""
+    return phrases.collocations(table(spark, sf_dir, "documents"), min_count=100, best=2000)
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources, which weigh 1, 2 and 3 in turn."""
+    docs = table(spark, sf_dir, "documents")
+    named = dense_index(docs.select("source").distinct(), [F.col("source").isNull(), F.col("source")], "place")
+    mix = mixing.mix_sources(docs, named.select("source", (F.col("place") % 3 + 1).alias("weight")))
+    return mixing.taken_words(mix).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def rebuilt_conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tree of beginnings that conversations share when each starts with up to 8 turns of another.
+
+    Every five conversations start with the first one among them; the checksum
+    of a conversation's id gives the number of turns.
+    """
+    turns = table(spark, sf_dir, "conversations")
+    ids = turns.select(F.col("conv_id").cast("long")).distinct()
+    heads = ids.select("conv_id", F.expr("conv_id - conv_id % 5").alias("base_id"), id_remainder("conv_id", 9).alias("head"))
+    return conversation_trie.conversation_trie(turns, heads)
