@@ -13,13 +13,13 @@ every one of 15 words with 3.  Shorter items have two shorter masks as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from playrec.llm.words import WordNumbers
+from playrec.llm.worker_store import held
 
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 #: Masks for items of fewer than SHORT words, in which the others may not fit between substitutions.
@@ -32,9 +32,8 @@ WORDS_AT_ONCE = 2_000_000
 LEAKS = "doc_id long, item_id long, start long, words long, similarity double"
 
 
-@lru_cache(maxsize=1)
 def _numbers() -> WordNumbers:
-    return WordNumbers(r"\w+")
+    return held("benchmark words", lambda: WordNumbers(r"\w+"))
 
 
 def word_numbers(text: str | None) -> np.ndarray:

@@ -32,7 +32,9 @@ PREDICTED = "doc_id long, lang_pred string, score double, rejected boolean"
 
 def gram_counts(text: str | None) -> np.ndarray | None:
     """Counts of the hashed n-grams of a text's lower-cased letters; None without letters."""
-    words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    words = _NO_LETTERS.sub(" ", (text or "").lower())
+    # The pattern leaves characters such as fractions, which are numbers but no digits.
+    words = words.translate({ord(c): " " for c in set(words) if not c.isalpha()}).strip()
     if not words:
         return None
     letters = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -65,7 +67,7 @@ class LanguageModel:
         """The language, its cosine from 0 to 1, and whether the text is rejected."""
         counts = gram_counts(text)
         if counts is None or not self.languages:
-            return UNKNOWN, 0.0, True
+            return UNKNOWN, 0.0, counts is None
         near = self.centroids @ self.vector(counts)
         best = int(np.argmax(near))
         return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < np.interp(np.log(counts.sum()), self.sizes, self.least))
@@ -158,7 +160,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows that the model rejects; all columns stay as they are."""
+    """``docs`` without the rows that the model rejects; all columns stay as they are.
+
+    A model that was trained without labelled texts knows no language.  It rejects only texts without letters.
+    """
     shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -123,6 +123,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int =
 
     draws = _draws(spark, sources, sources.agg(F.sum("slots")).first()[0] or 0, seed)
     draws = with_sums_before(draws, ["source_no"], ["shard"], {"taken": "n"}).join(sources.select("source_no", "blocks"), "source_no")
+    # The draws are few rows that become many, so they are spread over tasks first.
+    draws = draws.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "source_no")
     turns = draws.select("shard", "source_no", "blocks", F.explode(F.expr("sequence(taken, taken + n - 1)")).alias("turn"))
     block = shuffled("turn % blocks", "blocks", f"{seed}L, source_no, turn div blocks").alias("block")
     slots = turns.select("shard", "source_no", block, F.xxhash64("shard", "source_no", "turn", F.lit(seed)).alias("slot"))

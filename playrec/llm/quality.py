@@ -10,7 +10,6 @@ features with them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from playrec.llm.words import WordNumbers
+from playrec.llm.worker_store import held
 
 DIMENSIONS = 1 << 18
 SCORED = "doc_id long, score double, predicted int"
@@ -38,10 +38,9 @@ def _shape(word: str) -> int:
     return 5 if word.istitle() else 6
 
 
-@lru_cache(maxsize=1)
 def _numbers() -> WordNumbers:
     """A word's hash without case, with its shape in the lowest three bits."""
-    return WordNumbers(r"\w+|[^\w\s]+", lambda word: xxhash.xxh64_intdigest(word.lower()) >> 4 << 3 | _shape(word))
+    return held("words with shapes", lambda: WordNumbers(r"\w+|[^\w\s]+", lambda word: xxhash.xxh64_intdigest(word.lower()) >> 4 << 3 | _shape(word)))
 
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:

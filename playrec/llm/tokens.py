@@ -15,6 +15,8 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
+from playrec.llm.worker_store import held
+
 #: Words kept with their ids in one Python worker, and as many more from before the store was last full.
 STORED_WORDS = 220_000
 #: Longer words are seldom seen twice and are not stored.
@@ -118,7 +120,6 @@ class DocumentEncoder:
             return self._ids(text) + self._end
 
 
-@lru_cache(maxsize=4)
 def encoder(file: str, end_id: int = END_ID) -> DocumentEncoder:
     """The worker's encoder for ``file``, kept from task to task."""
-    return DocumentEncoder(file, end_id)
+    return held((file, end_id), lambda: DocumentEncoder(file, end_id))
