@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
-#: Only double quotes enclose JSON strings.
-STRICT = {"allowSingleQuotes": "false"}
+#: Only double quotes enclose JSON strings, and NaN is no JSON number.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _c(col: Column | str) -> Column:

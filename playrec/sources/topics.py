@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from playrec.functions.json import is_json_object
+from playrec.operators.json_types import distinctly_named, resolved_types, schema_of, summarise_types
 from playrec.schemas import TOPICS
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -128,24 +130,46 @@ def read_topic(
     topic: str,
     schema: T.StructType | None = None,
     glob: str | None = None,
+    infer: bool = False,
 ) -> DataFrame:
     """A landed topic parsed from its JSON lines.
 
-    The declared schema of ``topic`` applies unless ``schema`` is given;
-    ``schema=None`` with an unknown topic infers one.  Every partition
-    folder is read and the discovered ``partition`` column is dropped, so
-    only the records' own fields remain.
+    ``schema`` applies if it is given, else the topic's declared one.  With
+    ``infer``, or for an unknown topic, the schema comes from all records
+    instead.  Every partition folder is read and the discovered ``partition``
+    column is dropped, so only the records' own fields remain.
     """
     reader = spark.read
-    declared = schema or TOPICS.get(topic)
-    if declared is not None:
-        reader = reader.schema(declared)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.json(topic_path(root, topic))
+    path = topic_path(root, topic)
+    declared = schema or (None if infer else TOPICS.get(topic))
+    if declared is None:
+        lines = reader.text(path).select(F.lit(topic).alias("topic"), "value")
+        return parsed_records(lines, inferred_schemas(lines).get(topic, T.StructType()))
+    df = reader.schema(declared).json(path)
     return df.drop("partition") if "partition" in df.columns else df
 
 
+def inferred_schemas(records: DataFrame) -> dict[str, T.StructType]:
+    """The schema of each topic in ``records`` (``topic`` and JSON text in ``value``), from all their fields."""
+    return schemas_by_topic(resolved_types(summarise_types(records)))
+
+
+def schemas_by_topic(types: DataFrame) -> dict[str, T.StructType]:
+    """The schemas that :func:`resolved_types` found; like any schema, they are held by the driver."""
+    found: dict[str, list] = {}
+    for row in types.select("topic", "steps", "type").toLocalIterator():
+        found.setdefault(row["topic"], []).append((row["steps"], row["type"]))
+    return {topic: schema_of(some) for topic, some in found.items()}
+
+
+def parsed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The JSON objects in ``value`` under ``schema``, one column for each field; other values are left out."""
+    parsed = F.from_json("value", schema).cast(distinctly_named(schema))
+    return records.where(is_json_object("value")).select(parsed.alias("record")).select("record.*")
+
+
 # ---------------------------------------------------------------- the message log and landed topics
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "value", "timestamp"]
