@@ -3,12 +3,17 @@ approximate owners and playtime quantiles."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from playrec.functions.json import is_json_object, string_field
 from playrec.operators.aggregate import playtime_by_game
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.unnest import flatten_games
+from playrec.operators.similar_sets import similar_sets
+from playrec.session import work_dir
 from playrec.sources.tables import Tables
 
 
@@ -334,3 +339,47 @@ SELECT steamid, currency, COUNT(*) AS priced_games, CAST(SUM(price) AS BIGINT) A
        CAST(COALESCE(SUM(price) FILTER (WHERE unplayed), 0) AS BIGINT) AS unplayed_value
 FROM o JOIN p USING (appid) GROUP BY ALL
 """
+
+
+@F.pandas_udf(T.StringType())
+def composed_lower(names: pd.Series) -> pd.Series:
+    """Names in lower case and in Unicode's composed form, which Spark has no function for."""
+    return names.map(lambda name: None if name is None else unicodedata.normalize("NFC", name.lower()))
+
+
+def same_game_entries_of(catalog: DataFrame, similarity: float = 0.7) -> DataFrame:
+    """``appid_a, appid_b, similarity`` of catalog entries whose names are nearly the same.
+
+    Names are compared by their distinct runs of three characters, without
+    regard to case, punctuation and white space.  Each different name is
+    compared once, however many entries carry it.
+    """
+    entries = catalog.where("steam_appid IS NOT NULL AND name IS NOT NULL").select("steam_appid", "name").distinct()
+    plain = F.trim(F.regexp_replace(composed_lower("name"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    folder = work_dir(catalog.sparkSession, "game-names")
+    entries.select("steam_appid", plain.alias("name")).where("name <> ''").distinct().write.parquet(folder)
+    entries = catalog.sparkSession.read.parquet(folder)
+
+    pieces = F.expr("array_distinct(transform(sequence(1, greatest(length(name) - 2, 1)), i -> substring(name, i, 3)))")
+    names = entries.select(F.col("name").alias("id")).distinct().withColumn("name", F.col("id")).select("id", pieces.alias("pieces"))
+    equal = names.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(1.0).alias("similarity"))
+    pairs = similar_sets(names, similarity).union(equal)
+    found = pairs.join(entries.select(F.col("name").alias("a"), F.col("steam_appid").alias("x")), "a")
+    found = found.join(entries.select(F.col("name").alias("b"), F.col("steam_appid").alias("y")), "b").where("x <> y")
+    return found.groupBy(F.least("x", "y").alias("appid_a"), F.greatest("x", "y").alias("appid_b")).agg(F.max("similarity").alias("similarity"))
+
+
+def same_game_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog entries that are probably one game: re-releases, editions and double entries."""
+    return same_game_entries_of(Tables(spark, root).game_detail)
+
+
+SAME_GAME_ENTRIES_SQL = r"""
+WITH n AS (SELECT DISTINCT steam_appid, trim(regexp_replace(nfc_normalize(lower(name)), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')) AS name
+           FROM game_detail WHERE steam_appid IS NOT NULL AND name IS NOT NULL),
+p AS (SELECT steam_appid, list_distinct(list_transform(range(1, greatest(length(name) - 2, 1) + 1), lambda i: substring(name, i, 3))) AS p
+      FROM n WHERE name <> ''),
+s AS (SELECT a.steam_appid AS appid_a, b.steam_appid AS appid_b, len(list_intersect(a.p, b.p)) AS common, len(a.p) + len(b.p) AS total
+      FROM p a JOIN p b ON a.steam_appid < b.steam_appid)
+SELECT appid_a, appid_b, MAX(common / (total - common)) AS similarity FROM s WHERE common / (total - common) >= 0.7 GROUP BY ALL
+"""

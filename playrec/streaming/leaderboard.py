@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playrec.operators.dedup import dedup_rows
 from playrec.operators.joins import label_popular
 from playrec.operators.ranking import top_games
 from playrec.operators.unnest import flatten_games
@@ -35,7 +34,12 @@ def running_totals(messages: DataFrame) -> DataFrame:
 def leaderboard(totals: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` of ``appid, play_time`` labelled from the catalog, as the batch board."""
     top = top_games(totals.select(F.col("appid").alias("game_id"), "play_time"), k, game="game_id")
-    return label_popular(top, dedup_rows(catalog))
+    return label_popular(top, catalog)
+
+
+def board_order() -> list[Column]:
+    """The order of a leaderboard's rows."""
+    return [F.col("ranks").desc_nulls_last(), F.col("steam_appid").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("header_image").asc_nulls_last()]
 
 
 def streaming_popular_games_of(
@@ -69,7 +73,7 @@ def streaming_popular_games_of(
     current = board.read()
     if current is None:  # no library message has arrived
         current = leaderboard(spark.createDataFrame([], "appid bigint, play_time bigint"), catalog, k)
-    return current.orderBy(F.col("ranks").desc_nulls_last(), F.col("steam_appid").asc_nulls_last())
+    return current.orderBy(board_order())
 
 
 def streaming_popular_games(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
