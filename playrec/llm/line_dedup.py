@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from playrec.llm.components import connected_components
 from playrec.llm.key_filter import with_likely_keys
+from playrec.operators.similar_sets import similar_sets
 from playrec.session import work_dir
 
 #: Characters of a shingle; one starts at each character.
@@ -29,8 +30,6 @@ SKETCH = 32
 BAND_BITS, ROWS = 3, 3
 #: Lines of a band with which its others are compared first.
 PIVOTS = 4
-#: Lines of a band that one task compares with as many others.
-PART = 2000
 
 
 def shingle_hashes(line: str) -> str:
@@ -54,7 +53,7 @@ def signature(line: str) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``at`` (position from 0), ``line`` and its hash for all lines that are not blank."""
     each = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("at", "line"))
-    return each.where("trim(line) <> ''").withColumn("hash", F.xxhash64("line"))
+    return each.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
 def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -82,11 +81,14 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     pairs = members.join(pivots, "band").select(F.struct("hash", "size").alias("x"), F.explode("pivots").alias("y"))
     near = kept("near", _similar(_comparable(pairs, similarity), texts, similarity))
 
-    # The rest of a band is compared in full, but for lines that are connected already.
+    # The other lines of larger bands are joined on their rare shingles, but for those that are connected already.
     groups = connected_components(near).select(F.col("node").alias("hash"), "component")
-    rest = members.join(pivots.where(F.col("lines") > F.size("pivots") + 1), "band").where("NOT array_contains(pivots.hash, hash)")
-    rest = rest.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
-    near = near.union(kept("others", _similar(_comparable(_unconnected(rest), similarity), texts, similarity)))
+    larger = members.join(pivots.where(F.col("lines") > F.size("pivots") + 1), "band").where("NOT array_contains(pivots.hash, hash)")
+    larger = larger.join(groups, "hash", "left").select("band", "hash", F.coalesce("component", "hash").alias("component"))
+    mixed = larger.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = larger.join(mixed, "band", "left_semi").select("hash", F.col("component").alias("group")).distinct()
+    sets = kept("sets", texts.join(rest, "hash").select(F.col("hash").alias("id"), "group", F.expr(shingle_hashes("line")).alias("pieces")))
+    near = near.union(similar_sets(sets, similarity).select("a", "b"))
 
     groups = connected_components(near).select(F.col("node").alias("hash"), "component")
     grouped = distinct.drop("bands", "size").join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
@@ -96,19 +98,6 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return found.where(~F.struct("doc_id", "at").eqNullSafe(F.col("keep"))).select("doc_id", "at")
 
 
-def _unconnected(members: DataFrame) -> DataFrame:
-    """All pairs ``x``, ``y`` of lines that share a band but no component.
-
-    A band of many ``lines`` is cut into parts, and each two parts meet under a
-    key of their own, so that its pairs are spread over many tasks.
-    """
-    parts = F.ceil(F.col("lines") / PART)
-    cut = members.select("band", "component", F.struct("hash", "size").alias("line"), parts.alias("parts"), F.pmod(F.xxhash64("hash"), parts).alias("part"))
-    x = cut.select("band", F.col("part").alias("i"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("j"), F.col("line").alias("x"), F.col("component").alias("own"))
-    y = cut.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "part")).alias("i"), F.col("part").alias("j"), F.col("line").alias("y"), F.col("component").alias("other"))
-    return x.join(y, ["band", "i", "j"]).where("own <> other AND (i < j OR x.hash < y.hash)").select("x", "y")
-
-
 def _comparable(pairs: DataFrame, similarity: float) -> DataFrame:
     """The distinct pairs ``a``, ``b`` of line hashes, without those whose sets are of too unequal sizes to be similar."""
     alike = F.least("x.size", "y.size") >= similarity * F.greatest("x.size", "y.size")
@@ -145,5 +134,5 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, keep_emptied: bool = T
     )
     cut = joined.withColumn("text", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left))
     if not keep_emptied:
-        cut = cut.where("gone IS NULL OR trim(text) <> ''")
+        cut = cut.where(F.col("gone").isNull() | F.col("text").rlike(r"\S"))
     return cut.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

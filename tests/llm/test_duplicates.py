@@ -9,6 +9,7 @@ import xxhash
 
 from playrec.llm import line_dedup, simhash
 from playrec.llm.components import connected_components
+from playrec.operators import similar_sets
 
 
 def plain_fingerprint(text):
@@ -125,8 +126,13 @@ def test_lines_that_differ_late_in_their_words_stay(spark):
     assert [row.text for row in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()] == [*lines[:4], ""]
 
 
+def test_blank_lines_stay_whatever_their_white_space(spark):
+    docs = spark.createDataFrame([(1, "one\r\n\r\ntwo\r\n\r\n \t\n\n"), (2, "\r\n\r\none\r\n")], "doc_id long, text string")
+    assert [r.text for r in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()] == ["one\r\n\r\ntwo\r\n\r\n \t\n\n", "\r\n\r\n"]
+
+
 def test_pairs_among_many_lines_of_one_kind_are_found(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "PART", 50)  # so that bands are cut
+    monkeypatch.setattr(similar_sets, "PART", 50)  # so that common shingles are cut
     rng = random.Random(6)
     drawn = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
     common, lines = drawn(200), []
