@@ -56,20 +56,23 @@ def batch_engine_run_of(
     serving: Serving = Serving(),
     k: int = 10,
 ) -> DataFrame:
-    """``output, n_rows`` of the three outputs for ``user_id`` (bound as a value)."""
+    """``output, n_rows`` of the three outputs for ``user_id`` (bound as a value).
+
+    ``topics`` have no repeated rows, as :func:`load_landed_topics` leaves them.
+    """
     out = out_dir.rstrip("/")
     owned, catalog = topics["user_owned_games"], topics["game_detail"]
 
-    popular = popular_games_of(owned, catalog, k)
+    popular = popular_games_of(owned, catalog, k, distinct=True)
     write_jsonl(popular, f"{out}/popular_games")
     if serving.popular_games is not None:
         write_jdbc(spark.read.json(f"{out}/popular_games"), serving.popular_games)
 
     wanted = spark.createDataFrame([(user_id,)], "user_id string")
-    friends = friend_popular_games_of(topics["user_friend_list"], owned, catalog, wanted, k)
+    friends = friend_popular_games_of(topics["user_friend_list"], owned, catalog, wanted, k, distinct=True)
     write_jsonl(friends.select("game_name", "play_time").dropDuplicates(), f"{out}/friend_games")
 
-    mi = ModelInput(topics["user_idx"], topics["user_recently_played_games"])
+    mi = ModelInput(topics["user_idx"], topics["user_recently_played_games"], distinct=True)
     recs = personal_recommendations_of(mi, catalog, f"{out}/recommendations", k)
     write_jsonl(recs, f"{out}/personal_recommendation")
     if serving.personal_recommendation is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.ranking import top_k_per_group
@@ -55,6 +55,12 @@ SELECT steamid, previous_at, fetched_at, added AS games_added, removed AS games_
 """
 
 
+def utc_date(at: str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    day = 86_400_000_000
+    return F.expr(f"date_from_unix_date(CAST((unix_micros({at}) - pmod(unix_micros({at}), {day})) div {day} AS INT))")
+
+
 def usable_plays(history: DataFrame) -> DataFrame:
     """Recent-play snapshots that were available, with ``played``: the distinct games played in the last two weeks."""
     played = F.filter("games", lambda g: g["appid"].isNotNull() & (g["playtime_2weeks"] > 0))
@@ -65,7 +71,7 @@ def usable_plays(history: DataFrame) -> DataFrame:
 
 def player_retention_of(history: DataFrame) -> DataFrame:
     """Per first month of play and month since then, who was seen and who still played."""
-    months = usable_plays(history).groupBy("steamid", F.trunc("fetched_at", "month").alias("month")).agg(F.max("active").alias("active"))
+    months = usable_plays(history).groupBy("steamid", F.trunc(utc_date("fetched_at"), "month").alias("month")).agg(F.max("active").alias("active"))
     # The first active month of a user: the users' own rows are few, so a window holds them.
     cohort = F.min(F.when(F.col("active"), F.col("month"))).over(Window.partitionBy("steamid"))
     later = F.months_between("month", "cohort_month").cast("int")
@@ -101,7 +107,7 @@ def trending_games_of(history: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     Shares are compared as fractions over a common denominator, so rounding
     never decides a rank.
     """
-    weeks = usable_plays(history).groupBy("steamid", F.date_trunc("week", "fetched_at").cast("date").alias("week_start"))
+    weeks = usable_plays(history).groupBy("steamid", F.trunc(utc_date("fetched_at"), "week").alias("week_start"))
     latest = weeks.agg(F.max_by("played", "fetched_at").alias("played"))
     users = latest.groupBy("week_start").agg(F.count("*").alias("users"))
     players = latest.select("week_start", F.explode("played").alias("appid")).groupBy("week_start", "appid").agg(F.count("*").alias("players"))

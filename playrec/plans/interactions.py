@@ -41,9 +41,9 @@ def sorted_user_index_of(user_idx: DataFrame, recent: DataFrame) -> DataFrame:
     return dense_index(users, ["user_id"], "user_idx").select("user_idx", "user_id")
 
 
-def indexed_recent_of(recent: DataFrame, index: DataFrame) -> DataFrame:
-    """Distinct recent records with a non-zero, non-NULL count, keyed by model index."""
-    return attach_user_index(nonzero(dedup_rows(recent)), index)
+def indexed_recent_of(recent: DataFrame, index: DataFrame, distinct: bool = False) -> DataFrame:
+    """Distinct recent records with a non-zero, non-NULL count, keyed by model index; ``distinct`` if there are no repeats."""
+    return attach_user_index(nonzero(recent if distinct else dedup_rows(recent)), index)
 
 
 class ModelInput:
@@ -52,9 +52,10 @@ class ModelInput:
     The index is materialised on first use and reused by every later step.
     """
 
-    def __init__(self, user_idx: DataFrame, recent: DataFrame):
+    def __init__(self, user_idx: DataFrame, recent: DataFrame, distinct: bool = False):
         self.user_idx = user_idx
         self.recent = recent
+        self.distinct = distinct  # no repeated records
         self._index: DataFrame | None = None
 
     @property
@@ -65,7 +66,7 @@ class ModelInput:
 
     @property
     def indexed_recent(self) -> DataFrame:
-        return indexed_recent_of(self.recent, self.index)
+        return indexed_recent_of(self.recent, self.index, self.distinct)
 
     @property
     def triples(self) -> DataFrame:

@@ -13,15 +13,17 @@ from playrec.sources.sinks import JdbcTable, write_jdbc
 from playrec.sources.tables import Tables
 
 
-def popular_games_of(owned: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+def popular_games_of(owned: DataFrame, catalog: DataFrame, k: int = 10, distinct: bool = False) -> DataFrame:
     """Global leaderboard over deduplicated libraries and catalog.
 
+    ``distinct`` says that ``owned`` has no repeated rows, which are otherwise removed first.
+
     The top ``k`` games by summed lifetime playtime (ties by smaller appid)
     are cut before the catalog join, as the serving table expects; an
     unknown game keeps a row with NULL labels and a game with conflicting
     catalog rows gives one row per version.
     """
-    totals = playtime_by_game(dedup_rows(owned)).select(F.col("appid").alias("game_id"), "play_time")
+    totals = playtime_by_game(owned if distinct else dedup_rows(owned)).select(F.col("appid").alias("game_id"), "play_time")
     top = top_games(totals, k, game="game_id")
     return label_popular(top, catalog).orderBy(
         F.col("ranks").desc_nulls_last(),
@@ -81,19 +83,21 @@ SELECT steamid, CAST(rank AS INTEGER) AS rank, appid, play_time FROM ranked WHER
 """
 
 
-def friend_totals_of(friend_list: DataFrame, owned: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def friend_totals_of(friend_list: DataFrame, owned: DataFrame, users: DataFrame | None = None, distinct: bool = False) -> DataFrame:
     """``user_id, appid, play_time, friend_count`` over friends' deduplicated libraries.
 
     With ``users``, only their lists and their friends' libraries are
-    deduplicated and summed.
+    deduplicated and summed.  ``distinct`` says that neither table has repeated rows.
     """
     if users is not None:
         wanted = users.select(F.col("user_id").alias("steamid"))
         friend_list = friend_list.join(wanted, "steamid", "left_semi").select(*friend_list.columns)
         friends = friend_edges(friend_list).select(F.col("friend_id").alias("steamid"))
         owned = owned.join(friends, "steamid", "left_semi").select(*owned.columns)
-    edges = friend_edges(dedup_rows(friend_list))
-    return playtime_by_friends(edges, dedup_rows(owned), heavy_from=friend_edges(friend_list))
+    heavy_from = friend_edges(friend_list)
+    if not distinct:
+        friend_list, owned = dedup_rows(friend_list), dedup_rows(owned)
+    return playtime_by_friends(friend_edges(friend_list), owned, heavy_from=heavy_from)
 
 
 def friend_playtime_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -115,10 +119,10 @@ GROUP BY e.user_id, p.appid
 
 
 def friend_popular_games_of(
-    friend_list: DataFrame, owned: DataFrame, catalog: DataFrame, users: DataFrame | None = None, k: int = 10
+    friend_list: DataFrame, owned: DataFrame, catalog: DataFrame, users: DataFrame | None = None, k: int = 10, distinct: bool = False
 ) -> DataFrame:
     """``user_id, game_name, play_time``: each user's friends' top ``k`` games, named."""
-    totals = friend_totals_of(friend_list, owned, users)
+    totals = friend_totals_of(friend_list, owned, users, distinct)
     top = top_games(totals, k, per="user_id")
     return label_friend_games(top, catalog)
 
