@@ -34,7 +34,9 @@ def gram_counts(text: str | None) -> np.ndarray | None:
     """Counts of the hashed n-grams of a text's lower-cased letters; None without letters."""
     words = _NO_LETTERS.sub(" ", (text or "").lower())
     # The pattern leaves characters such as fractions, which are numbers but no digits.
-    words = words.translate({ord(c): " " for c in set(words) if not c.isalpha()}).strip()
+    if not words.replace(" ", "").isalpha():
+        words = words.translate({ord(c): " " for c in set(words) if not c.isalpha()})
+    words = words.strip()
     if not words:
         return None
     letters = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
