@@ -29,9 +29,10 @@ def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     if "group" not in sets.columns:
         sets = sets.withColumn("group", F.col("id"))
     folder = work_dir(spark, "similar-sets")
-    each = sets.select("id", "group", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
+    each = sets.select("id", F.explode("pieces").alias("piece"))
     counts = each.groupBy("piece").agg(F.count("*").alias("n"))
-    ordered = salted_join(each, counts, ["piece"], spread_by=["id"]).groupBy("id", "group", "size").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("pieces"))
+    ordered = salted_join(each, counts, ["piece"], spread_by=["id"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("pieces"))
+    ordered = ordered.withColumn("size", F.size("pieces")).join(sets.select("id", "group"), "id")
     share = f"{float(similarity)}D"  # a double, not a decimal
     least = f"CAST(ceil({share} * size - 1e-9) AS INT)"
     first = ordered.select("id", "group", "size", F.posexplode(F.expr(f"slice(pieces, 1, size - {least} + 1)")).alias("at", "p"))
