@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text taken at once; a longer piece of a text is taken whole.
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 BLANKS = b" \t"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"

@@ -28,6 +28,8 @@ from playrec.session import work_dir
 
 LONGEST = 5
 WORDS = [f"w{k + 1}" for k in range(LONGEST)]
+#: Texts that a task holds as Python strings at once.
+ROWS = 2000
 #: Bits of the bitmap of frequent pairs, 8 MB in all.  With very many such pairs it passes more, but loses none.
 MARKS = 1 << 26
 #: Bits in one row of the bitmap, as Spark's bitmap functions cut it.
@@ -38,9 +40,9 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.uint64, Words]]:
     """The words of each language's texts, some at a time, with the language's own number."""
-    for batch in batches:
+    for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
         texts = defaultdict(list)
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        for lang, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
             texts[lang].append(text)
         for lang, some in texts.items():
             number = np.uint64(xxhash.xxh64_intdigest(lang))
