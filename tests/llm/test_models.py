@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from playrec.llm import language, quality
 
 ALPHABETS = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ung", "ei", "ber", "st"], "cc": ["ção", "ñi", "qué", "ar", "os"], "dd": ["ak", "ol", "im", "ut", "en"]}
@@ -58,3 +60,14 @@ def test_quality(spark, docs):
     assert sum(found[k].predicted == int(k % 5 > 0) for k in held_out) >= 0.95 * len(held_out)
     nothing = quality.score_quality(frame, quality.train(frame, labels.where("false")))
     assert {row.score for row in nothing.collect()} == {0.5}
+
+
+def test_number_characters_are_no_letters():
+    assert language.gram_counts("½ ² ³ 10") is None
+    assert (language.gram_counts("ab½cd") == language.gram_counts("ab cd")).all()
+
+
+def test_without_labelled_texts_all_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some plain text", None), (2, "½ 12", None), (3, None, None)], "doc_id long, text string, lang string")
+    model = language.train(docs, F.lit(True))
+    assert [r.doc_id for r in language.keep_known_languages(docs, model).collect()] == [1]
