@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from playrec.operators.asof import latest_before
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.ranking import top_k_per_group
 from playrec.sources.tables import Tables
@@ -149,3 +150,49 @@ SELECT w AS week_start, CAST(rank AS INTEGER) AS rank, appid, name, players, pla
        players / users - old_players / old_users AS change
 FROM k LEFT JOIN n ON appid = steam_appid WHERE rank <= 10
 """
+
+
+def games_played_before_of(libraries: DataFrame, plays: DataFrame, k: int = 10) -> DataFrame:
+    """Per game the ``k`` games that most of its new owners had been playing just before they got it.
+
+    Someone gets a game when it first appears in their available snapshots
+    and they have an earlier one without it.  Only new owners with
+    an earlier available record of recent play count.
+    """
+    usable = libraries.where("game_count <> -1 AND games IS NOT NULL AND steamid IS NOT NULL")
+    since = usable.groupBy("steamid").agg(F.min("fetched_at").alias("since"))
+    listed = usable.select("steamid", "fetched_at", F.explode("games.appid").alias("appid")).where("appid IS NOT NULL")
+    got = listed.groupBy("steamid", "appid").agg(F.min("fetched_at").alias("fetched_at")).join(since, "steamid").where("fetched_at > since").drop("since")
+
+    known = usable_plays(plays.where("total_count IS NOT NULL"))
+    owners = latest_before(got, known, "steamid", "fetched_at", F.array_sort("played"))
+    new_owners = owners.groupBy("appid").agg(F.count("*").alias("new_owners"))
+    players = (
+        owners.select("appid", F.explode("state").alias("played_appid")).where("appid <> played_appid")
+        .groupBy("appid", "played_appid").agg(F.count("*").alias("players"))
+    )
+    top = top_k_per_group(players, ["appid"], [F.col("players").desc(), F.col("played_appid")], k)
+    return top.join(new_owners, "appid").select(
+        "appid", F.col("rank").cast("int").alias("rank"), "played_appid", "new_owners", "players", (F.col("players") / F.col("new_owners")).alias("share")
+    )
+
+
+def games_played_before(spark: SparkSession, root: str) -> DataFrame:
+    """What the new owners of each game had been playing before they got it."""
+    tables = Tables(spark, root)
+    return games_played_before_of(tables.library_history, tables.recent_history)
+
+
+GAMES_PLAYED_BEFORE_SQL = """
+WITH s AS (SELECT DISTINCT steamid, fetched_at, games FROM library_history WHERE game_count <> -1 AND games IS NOT NULL),
+f AS (SELECT steamid, MIN(fetched_at) AS since FROM s GROUP BY ALL),
+g AS (SELECT steamid, x.appid AS appid, MIN(fetched_at) AS at FROM s, UNNEST(games) AS u(x) WHERE x.appid IS NOT NULL GROUP BY ALL),
+r AS (SELECT DISTINCT steamid, fetched_at, games FROM recent_history WHERE total_count <> -1 AND games IS NOT NULL),
+b AS (SELECT g.steamid, g.appid, arg_max(r.games, r.fetched_at) AS games
+      FROM g JOIN f ON g.steamid = f.steamid AND g.at > f.since JOIN r ON r.steamid = g.steamid AND r.fetched_at < g.at GROUP BY ALL),
+n AS (SELECT appid, COUNT(*) AS new_owners FROM b GROUP BY ALL),
+p AS (SELECT b.appid, x.appid AS played_appid, COUNT(DISTINCT steamid) AS players
+      FROM b, UNNEST(b.games) AS u(x) WHERE x.playtime_2weeks > 0 AND x.appid <> b.appid GROUP BY ALL),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY appid ORDER BY players DESC, played_appid) AS rank FROM p)
+SELECT appid, CAST(rank AS INTEGER) AS rank, played_appid, new_owners, players, players / new_owners AS share FROM k JOIN n USING (appid) WHERE rank <= 10
+"""
