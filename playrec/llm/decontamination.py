@@ -2,34 +2,45 @@
 
 A seed is a fixed mask over neighbouring words.  Only the words under its ones
 are hashed, so a hit survives a changed word at the position it skips.  Hashes
-of the documents are looked up among those of the benchmark.  Around each hit
+of the documents are joined with those of the benchmark.  Around each hit
 the texts are compared word by word on the same alignment, which tells a quoted
 passage, with some words substituted, from a common phrase.
 
 The two masks together find every overlap of 13 words with 2 substitutions and
-every one of 15 words with 3.  Shorter items have two shorter masks as well.
+every one of 15 words with 3.  Shorter items have two shorter masks as well, and
+the shortest are compared as whole texts.
+
+One pass over the documents serves a benchmark of any size.  Tasks get a bitmap
+of the benchmark's hashes, whose size is fixed, and pass on only the passages
+around hashes that it knows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from playrec.llm.words import WordNumbers
 from playrec.llm.worker_store import held
+from playrec.operators.skew import salted_join
+from playrec.session import work_dir
 
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 #: Masks for items of fewer than SHORT words, in which the others may not fit between substitutions.
 SHORT_MASKS, SHORT = ((0, 1, 2), (0, 1, 3)), 13
-#: Shorter benchmark items cannot be told from ordinary phrases.
+#: Shorter items cannot be told from ordinary phrases, so they count only as a whole text.
 LEAST_WORDS = 5
-#: Words of benchmark text that one pass over the documents looks for.
-WORDS_AT_ONCE = 2_000_000
+#: Bits of the bitmap of known hashes: 8 MB.
+BITS, BUCKET = 1 << 26, 1 << 15
 
-LEAKS = "doc_id long, item_id long, start long, words long, similarity double"
+ITEMS = "item long, item_id long, words binary, at array<long>, hash array<long>"
+PASSAGES = "doc long, doc_id long, text_key string, start long, words binary, at array<long>, hash array<long>"
+LEAKS = "doc long, doc_id long, text_key string, item long, item_id long, start long, words long, similarity double"
 
 
 def _numbers() -> WordNumbers:
@@ -53,45 +64,16 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return found
 
 
-class SeedIndex:
-    """Where each seed of some benchmark items stands."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        numbered = [(item_id, word_numbers(text)) for item_id, text in items]
-        self.items = [(item_id, words) for item_id, words in numbered if len(words) >= LEAST_WORDS]
-        self.hashes, self.places, self.maybe = [], [], []
-        for mask in MASKS + SHORT_MASKS:
-            each = [seeds(words if mask in MASKS or len(words) < SHORT else words[:0], mask) for _, words in self.items]
-            hashes = np.concatenate([np.empty(0, np.int64), *each])
-            places = np.array([(k, at) for k, found in enumerate(each) for at in range(len(found))], np.int64).reshape(-1, 2)
-            order = np.argsort(hashes, kind="stable")
-            maybe = np.zeros(1 << 22, bool)
-            maybe[hashes & (len(maybe) - 1)] = True
-            self.hashes.append(hashes[order])
-            self.places.append(places[order])
-            self.maybe.append(maybe)
-
-    def leaks(self, words: np.ndarray, least: int, similarity: float) -> Iterator[tuple[int, int, int, float]]:
-        """The best overlap with each item: its id, first word in the text, words, and share of equal ones."""
-        alignments: dict[tuple[int, int], None] = {}
-        for mask, hashes, places, maybe in zip(MASKS + SHORT_MASKS, self.hashes, self.places, self.maybe):
-            if not len(hashes):
-                continue
-            found = seeds(words, mask)
-            at = np.flatnonzero(maybe[found & (len(maybe) - 1)])
-            first, last = np.searchsorted(hashes, found[at]), np.searchsorted(hashes, found[at], "right")
-            for p, a, b in zip(at[last > first].tolist(), first[last > first].tolist(), last[last > first].tolist()):
-                for k, own in places[a:b].tolist():
-                    alignments[k, p - own] = None
-        best: dict[int, tuple[int, int, float]] = {}
-        for k, shift in alignments:
-            item = self.items[k][1]
-            a, b = max(0, -shift), min(len(item), len(words) - shift)
-            start, length, share = longest_overlap(item[a:b] == words[a + shift : b + shift], similarity)
-            if length >= min(least, len(item)) and (length, share) > best.get(k, (0, 0, 0.0))[1:]:
-                best[k] = a + shift + start, length, share
-        for k, (start, length, share) in best.items():
-            yield self.items[k][0], start, length, share
+def all_seeds(words: np.ndarray, short: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of a text's seeds, with those of short items if ``short``.
+
+    A text of fewer than LEAST_WORDS words has one seed, all of it.
+    """
+    if len(words) < LEAST_WORDS:
+        whole = seeds(words, tuple(range(len(words)))) ^ 1 if len(words) else words
+        return np.zeros(len(whole), np.int64), whole
+    found = [seeds(words, mask) for mask in MASKS + (SHORT_MASKS if short else ())]
+    return np.concatenate([np.arange(len(x)) for x in found]), np.concatenate(found)
 
 
 def longest_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int, float]:
@@ -115,17 +97,105 @@ def longest_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int, flo
     return int(ones[i[j]]), int(length[j]), float((j - i[j] + 1) / length[j])
 
 
-def benchmark_slices(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's items in lists of about ``WORDS_AT_ONCE`` words, so that any benchmark fits."""
-    items, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").toLocalIterator():
-        items.append((row.item_id, row.text))
-        size += row.text.count(" ") + 1
-        if size >= WORDS_AT_ONCE:
-            yield items
-            items, size = [], 0
-    if items:
-        yield items
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def _arrow(columns: str) -> pa.Schema:
+    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "array<long>": pa.list_(pa.int64())}
+    return pa.schema([(name, types[kind]) for name, kind in (column.split(" ") for column in columns.split(", "))])
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int | None, str | None]]]:
+    """Each batch's ids and texts, with a number for every row."""
+    row = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        yield [(row + k, own_id, text.as_py()) for k, (own_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1)))]
+        row += batch.num_rows
+
+
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words and seeds of benchmark items."""
+    for batch in _numbered(batches):
+        rows = []
+        for item, item_id, text in batch:
+            words = word_numbers(text)
+            at, found = all_seeds(words, len(words) < SHORT)
+            rows.append((item, item_id, words.tobytes(), at, found))
+        if rows:
+            yield _batch(rows, _arrow(ITEMS))
+
+
+def passages(words: np.ndarray, known: np.ndarray, short: bool, longest: int) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+    """Stretches of a text around its ``known`` seeds, wide enough for an item of ``longest`` words: start, words, and the seeds' positions and hashes."""
+    at, found = all_seeds(words, short)
+    place = found & (BITS - 1)
+    likely = np.flatnonzero(known[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+    likely = likely[np.argsort(at[likely], kind="stable")]
+    at, found = at[likely], found[likely]
+    for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * longest) + 1):
+        if len(own):
+            start = max(0, int(at[own[0]]) - longest)
+            yield start, words[start : int(at[own[-1]]) + longest].tobytes(), at[own], found[own]
+
+
+def _known_hashes(seeds: DataFrame) -> np.ndarray:
+    """A bitmap of all hashes, built by the tasks in pieces of 4 KB."""
+    place = F.pmod("hash", F.lit(BITS))
+    pieces = seeds.select(F.floor(place / BUCKET).alias("bucket"), (place % BUCKET).alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    known = np.zeros(BITS // 8, np.uint8)
+    for row in pieces.collect():
+        known[row.bucket * BUCKET // 8 :][: BUCKET // 8] = np.frombuffer(row.bits, np.uint8)
+    return known
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, least: int, similarity: float) -> DataFrame:
+    """The longest overlap of each document row with each benchmark row, if it is long enough."""
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "benchmark")
+    benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).mapInArrow(_items, ITEMS).write.parquet(f"{folder}/items")
+    items = spark.read.parquet(f"{folder}/items").where("size(hash) > 0")
+    item_seeds = items.select("item", F.explode(F.arrays_zip("at", "hash")).alias("seed")).select("item", F.col("seed.at").alias("place"), "seed.hash")
+    length = F.octet_length("words") / 8
+    longest, shortest = items.where(length >= LEAST_WORDS).agg(F.max(length), F.min(length)).first()
+    longest, short = int(longest or LEAST_WORDS), shortest is not None and shortest < SHORT
+    known = spark.sparkContext.broadcast(_known_hashes(item_seeds))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _numbered(batches):
+            rows = [
+                (doc, doc_id, md5(text.encode()).hexdigest(), *passage)
+                for doc, doc_id, text in batch if text for passage in passages(word_numbers(text), known.value, short, longest)
+            ]
+            if rows:
+                yield _batch(rows, _arrow(PASSAGES))
+
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, PASSAGES).write.parquet(f"{folder}/passages")
+    found = spark.read.parquet(f"{folder}/passages")
+    hits = found.select("doc", "start", F.explode(F.arrays_zip("at", "hash")).alias("seed")).select("doc", "start", F.col("seed.at").alias("at"), "seed.hash")
+    aligned = salted_join(hits, item_seeds, ["hash"], spread_by=["doc", "at"]).select("doc", "start", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    pairs = aligned.join(items.select("item", "item_id", F.col("words").alias("own")), "item").join(found.drop("at", "hash"), ["doc", "start"])
+    # What the item and the passage have in common when the item begins at word ``shift`` of the document.
+    skipped = F.greatest(F.col("start") - F.col("shift"), F.lit(0))
+    first = (F.col("shift") + skipped - F.col("start")) * 8 + 1
+    pairs = pairs.select(
+        "doc", "doc_id", "text_key", "item", "item_id", (F.col("shift") + skipped).alias("first"), (F.octet_length("own") / 8).cast("long").alias("length"),
+        F.substr("own", (skipped * 8 + 1).cast("int")).alias("own"), F.substr("words", first.cast("int"), F.octet_length("own")).alias("words"),
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for *ids, first, length, own, words in zip(*(column.to_pylist() for column in batch.columns)):
+                n = min(len(own), len(words)) // 8
+                start, n, share = longest_overlap(np.frombuffer(own, np.int64, n) == np.frombuffer(words, np.int64, n), similarity)
+                if n >= min(least, length):
+                    rows.append((*ids, first + start, n, share))
+            if rows:
+                yield _batch(rows, _arrow(LEAKS))
+
+    best = F.max(F.struct("words", "similarity", (-F.col("start")).alias("start"))).alias("best")
+    leaks = pairs.mapInArrow(compare, LEAKS).groupBy("doc", "doc_id", "text_key", "item", "item_id").agg(best)
+    return leaks.select("doc_id", "text_key", "item_id", (-F.col("best.start")).alias("start"), "best.words", "best.similarity")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarity: float = 0.8) -> DataFrame:
@@ -134,33 +204,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: int = 13, similar
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  An item leaks if ``least`` words in a
     row, or all of a shorter item, stand in the document with a share of
-    ``similarity`` equal.  Case and punctuation don't count.  Null and empty
-    texts hold nothing, items of fewer than ``LEAST_WORDS`` words are not
-    looked for, and repeated rows are reported one by one.  An empty table on
+    ``similarity`` equal.  Case and punctuation don't count.  Items of fewer than
+    ``LEAST_WORDS`` words leak only if they are the whole document.  Null and empty
+    texts hold nothing, and repeated rows are reported one by one.  An empty table on
     either side gives an empty result.
 
-    The benchmark is sent to the tasks in slices of bounded size, one pass over
-    the documents for each; the documents themselves are never shuffled.
-
     Returns ``doc_id``, ``item_id``, ``start`` (words before the overlap),
     ``words`` and ``similarity`` of the longest overlap.
     """
-    plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = docs.sparkSession.createDataFrame([], LEAKS)
-    for items in benchmark_slices(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(items)
-
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            own = SeedIndex(index.value)
-            for batch in batches:
-                rows = [(doc_id, *leak) for doc_id, text in _texts(batch) for leak in own.leaks(word_numbers(text), least, similarity)]
-                if rows:
-                    types = [pa.int64()] * 4 + [pa.float64()]
-                    columns = [pa.array(x, t) for x, t in zip(zip(*rows), types)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "start", "words", "similarity"])
-
-        found = found.union(plain.mapInArrow(search, LEAKS))
-    return found
+    return _leaks(docs, benchmark, least, similarity).drop("text_key")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, least: int = 13, similarity: float = 0.8) -> DataFrame:
@@ -168,19 +220,8 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, least: int = 13, similari
 
     All columns stay as they are; rows with a null or empty text stay too.
     """
-    for items in benchmark_slices(benchmark):
-        index = docs.sparkSession.sparkContext.broadcast(items)
-        text = docs.columns.index("text")
-
-        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            own = SeedIndex(index.value)
-            for batch in batches:
-                keep = [next(own.leaks(word_numbers(x.as_py()), least, similarity), None) is None for x in batch.column(text)]
-                yield batch.filter(pa.array(keep, pa.bool_()))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
-
-
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int | None, str | None]]:
-    return ((doc_id, text.as_py()) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)))
+    folder = work_dir(docs.sparkSession, "leaked-texts")
+    rows = docs.select(F.lit(None).alias("doc_id"), "text")
+    _leaks(rows, benchmark, least, similarity).select("text_key").distinct().write.parquet(folder)
+    leaked = docs.sparkSession.read.parquet(folder)
+    return docs.join(leaked, F.md5(docs["text"].cast("string").cast("binary")) == leaked["text_key"], "left_anti")

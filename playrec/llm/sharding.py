@@ -11,11 +11,14 @@ they stay together.  A point too heavy for that is cut into several.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 
+from playrec.operators.indexing import dense_index
+from playrec.operators.skew import salted_join
 from playrec.session import work_dir
 
 #: Bits of a coordinate, and how many of them one pass over the points settles.
@@ -23,34 +26,44 @@ BITS, STEP = 48, 12
 DIMENSIONS = 3
 #: A boundary is settled once the range that holds it has at most this share of its node's bytes.
 EXACT = 0.0005
-#: Share of a shard from which equal texts are placed before the others.
+#: Share of a shard from which equal texts are placed before the others, which then fill up both halves.
 HEAVY = 0.01
 #: Rows that are numbered in one sort.
 ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class Heavy:
+    """A point too large to even out the halves of a node, and its coordinates."""
+
+    point: int
+    size: int
+    at: tuple[int, ...]
+
+
 @dataclass
 class Node:
     """Shards ``first`` to ``first + shards - 1``, and the heavy points placed in them."""
 
     first: int
     shards: int
-    heavy: list[tuple[int, int]] = field(default_factory=list)
+    heavy: list[Heavy] = field(default_factory=list)
 
     @property
     def placed(self) -> int:
-        return sum(size for _, size in self.heavy)
+        return sum(x.size for x in self.heavy)
 
 
-def metadata_dimensions(docs: DataFrame) -> list[Column]:
-    """Coordinates from 0 to 2**BITS - 1: the source, the language, and the size of the text on a log scale."""
-    return [_prefix("source"), _prefix("lang"), (F.log2(F.col("size").cast("double")) * F.lit(float(1 << BITS - 6))).cast("long")]
+def with_places(rows: DataFrame, column: str, folder: str) -> DataFrame:
+    """``rows`` with each text in ``column`` replaced by its place among all different ones.
 
-
-def _prefix(column: str) -> Column:
-    """The first bytes of a text as a number, so that texts keep their order; null is 0."""
-    first = F.rpad(F.substring(F.hex(F.encode(F.coalesce(column, F.lit("")), "UTF-8")), 1, BITS // 4), BITS // 4, "0")
-    return F.conv(first, 16, 10).cast("long")
+    Places keep the order of whole texts, null first, and lie evenly between 0 and 2**BITS.
+    """
+    rows = rows.withColumn(column, F.coalesce(F.concat(F.lit("+"), column), F.lit("")))
+    dense_index(rows.select(column).distinct(), [F.col(column)], "place").write.parquet(f"{folder}/{column}")
+    places = rows.sparkSession.read.parquet(f"{folder}/{column}")
+    step = (1 << BITS) // max(1, places.count())
+    return salted_join(rows, places.select(column, (F.col("place") * F.lit(step)).alias("place")), [column], spread_by=["doc_id", "point"]).drop(column).withColumnRenamed("place", column)
 
 
 def kd_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -72,8 +85,10 @@ def kd_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.col("doc_id").cast("long"), size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.xxhash64("text", F.col("text").isNull()).alias("point"), "source", "lang",
     )
-    dimensions = metadata_dimensions(rows)
-    rows.select("doc_id", "size", "text_crc32", "point", F.array(*dimensions).alias("at")).write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/metadata")
+    rows = with_places(with_places(spark.read.parquet(f"{folder}/metadata"), "source", folder), "lang", folder)
+    length = (F.log2(F.col("size").cast("double")) * F.lit(float(1 << BITS - 6))).cast("long")
+    rows.select("doc_id", "size", "text_crc32", "point", F.array("source", "lang", length).alias("at")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
     total = rows.agg(F.sum("size")).first()[0] or 0
@@ -91,8 +106,8 @@ def kd_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     points = spark.read.parquet(f"{folder}/points")
 
     # At most shards / HEAVY points are this large.
-    heavy = points.where(F.col("bytes") > HEAVY * total / shards).select("point", "bytes").collect()
-    root = Node(0, shards, sorted(((r.point, r.bytes) for r in heavy), key=lambda x: (-x[1], x[0])))
+    heavy = points.where(F.col("bytes") > HEAVY * total / shards).collect()
+    root = Node(0, shards, sorted((Heavy(r.point, r.bytes, tuple(r["at"])) for r in heavy), key=lambda x: (-x.size, x.point)))
     light = points.where(F.col("bytes") <= HEAVY * total / shards).withColumn("node", F.lit(0))
     nodes, whole = [root], _spread(light).get(0)
     while any(node.shards > 1 for node in nodes):
@@ -100,7 +115,7 @@ def kd_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         light.write.parquet(level := f"{folder}/{len(nodes)}")
         light = spark.read.parquet(level)
     own = light.select("point", F.col("node").alias("shard"))
-    placed = [(point, node.first) for node in nodes for point, _ in node.heavy]
+    placed = [(x.point, node.first) for node in nodes for x in node.heavy]
     own = own.union(spark.createDataFrame(placed, "point long, shard int"))
     own.write.parquet(f"{folder}/own")
     rows = rows.join(spark.read.parquet(f"{folder}/own"), "point").select("doc_id", "size", "text_crc32", "shard")
@@ -118,7 +133,8 @@ def _split(points: DataFrame, nodes: list[Node], whole: Row | None) -> tuple[Dat
     spread = _spread(points)
     halves: list[Node] = []
     wanted: dict[int, int] = {}
-    axis: dict[int, int] = {}
+    axis = {node: max(range(DIMENSIONS), key=lambda d: own[f"d{d}"] / (whole[f"d{d}"] or 1)) for node, own in spread.items()}
+    ranges = _ranges(points, {node.first: axis.get(node.first, 0) for node in nodes if node.shards > 1 and node.heavy})
     for node in nodes:
         if node.shards == 1:
             halves.append(node)
@@ -128,14 +144,43 @@ def _split(points: DataFrame, nodes: list[Node], whole: Row | None) -> tuple[Dat
         own = spread.get(node.first)
         all_bytes = (own.bytes if own else 0) + node.placed
         target = all_bytes * left.shards / node.shards
-        for point, size in node.heavy:  # to the half with more room left
-            room = target - left.placed, all_bytes - target - right.placed
-            (left if room[0] >= room[1] else right).heavy.append((point, size))
+        _place(node, left, right, target, ranges.get(node.first, Counter()), axis.get(node.first, 0))
         halves += [left, right]
         if own:
             wanted[node.first] = max(0, round(target - left.placed))
-            axis[node.first] = max(range(DIMENSIONS), key=lambda d: own[f"d{d}"] / (whole[f"d{d}"] or 1))
-    return _cut(points, wanted, axis, {node.first: node.first + node.shards // 2 for node in nodes}), halves
+    return _cut(points, wanted, {node: axis[node] for node in wanted}, {node.first: node.first + node.shards // 2 for node in nodes}), halves
+
+
+def _ranges(points: DataFrame, axis: dict[int, int]) -> dict[int, Counter]:
+    """For each node the bytes of its points in each of 2**STEP equal ranges of its dimension."""
+    found: dict[int, Counter] = {node: Counter() for node in axis}
+    if axis:
+        dimension = F.create_map(*[F.lit(x) for pair in axis.items() for x in pair])[F.col("node")]
+        place = F.shiftright(F.get("at", dimension), BITS - STEP).alias("range")
+        for row in points.where(F.col("node").isin(*axis)).groupBy("node", place).agg(F.sum("bytes").alias("bytes")).collect():
+            found[row.node][row.range] += row.bytes
+    return found
+
+
+def _place(node: Node, left: Node, right: Node, target: float, ranges: Counter, dimension: int) -> None:
+    """Deal a node's heavy points to its halves: by their side of the median, or by free room in the range that holds it."""
+    own = {x: x.at[dimension] >> BITS - STEP for x in node.heavy}
+    sizes = ranges + Counter()
+    for x, place in own.items():
+        sizes[place] += x.size
+    median, before = 0, 0
+    for median in sorted(sizes):
+        before += sizes[median]
+        if before > target:
+            break
+    left.heavy += [x for x in node.heavy if own[x] < median]
+    right.heavy += [x for x in node.heavy if own[x] > median]
+    rest = sum(sizes.values()) - target
+    for x in node.heavy:
+        if own[x] == median:
+            (left if target - left.placed >= rest - right.placed else right).heavy.append(x)
+    for half in (left, right):
+        half.heavy.sort(key=lambda x: (-x.size, x.point))
 
 
 def _cut(points: DataFrame, wanted: dict[int, int], axis: dict[int, int], upper: dict[int, int]) -> DataFrame:

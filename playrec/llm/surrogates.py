@@ -4,6 +4,7 @@ Deleting personal data leaves holes in texts, and a fixed mark teaches a model
 the mark.  Here each e-mail address, number, IP address, secret and titled name
 becomes another one that looks alike: numbers keep their length and separators,
 secrets their alphabet, and names their script and the gender of their title.
+Numbers of 16 digits count as cards if their check digit is right, and so is the new one's.
 New e-mail addresses lie in reserved domains and new IP addresses in a reserved
 range, so that they reach nobody.  A name found after a title is also replaced
 where it stands alone in the same text.
@@ -28,6 +29,9 @@ MALE = "Mr|Herr|Monsieur|Sr|Señor|Господин"
 NAME = r"\p{Lu}(?=[\p{L}\p{M}]|['’]\p{Lu}|-\p{L})[\p{L}\p{M}]*+(?:(?:['’]\p{Lu}|-\p{L})[\p{L}\p{M}]*+){0,8}+"
 #: Any word that may be a name.
 MENTION = rf"(?<![\p{{L}}\p{{M}}\p{{N}}_]){NAME}(?![\p{{N}}_])"
+#: The country code that begins an international number; all codes not named here have three digits.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+CARD = r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"
 SECRET = r"(?i:token|secret|password|passwd|api[_-]?key)"
 
 #: What is found, in the order in which it is tried at each place.
@@ -37,7 +41,7 @@ PATTERNS = {
     "access key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "card": r"(?<![\w-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "phone": r"(?<![\w+])\+(?=(?:[ .()-]{0,2}\d){7})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     "local phone": r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])",
     "social security": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "name": rf"\b(?:{FEMALE}|{MALE})\.? {NAME}(?: {NAME})?",
@@ -77,14 +81,20 @@ def parts_of(match: Column) -> Column:
         .when((title != "") & (F.size(name) == 2), F.array(_literal(title), _personal(gender, F.get(name, 0)), _literal(F.lit(" ")), _personal("family", F.get(name, 1))))
         .when(title != "", F.array(_literal(title), _personal("family", F.get(name, 0))))
         .when(match.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array(_personal("ip", match)))
-        .when(match.startswith("+"), F.array(_literal(F.regexp_extract(match, r"^\+\d{1,3}(?=[ .(-])|^\+", 0)), _personal("number", F.regexp_replace(match, r"^\+\d{1,3}(?=[ .(-])|^\+", ""))))
+        .when(match.startswith("+"), F.array(_literal(F.regexp_extract(match, COUNTRY, 0)), _personal("number", F.regexp_replace(match, COUNTRY, ""))))
+        .when(match.rlike(CARD), F.array(_personal(F.when(_checks(F.regexp_replace(match, r"\D", "")), "card"), match)))
         .otherwise(F.array(_personal("number", match)))
     )
 
 
+def _checks(digits: Column) -> Column:
+    """Whether the last of a card's digits fits the others."""
+    return F.call_function("luhn_check", digits)
+
+
 def identity(kind: Column, value: Column) -> Column:
     """What makes two spellings one value: digits of numbers, letters of addresses without case."""
-    return F.when(kind == "number", F.regexp_replace(value, r"\D", "")).when(kind == "email", F.lower(value)).otherwise(value)
+    return F.when(kind.isin("number", "card"), F.regexp_replace(value, r"\D", "")).when(kind == "email", F.lower(value)).otherwise(value)
 
 
 def _draw(key: str, place: Column | int, n: Column | int) -> Column:
@@ -109,6 +119,9 @@ def replacement(key: str) -> Column:
     first = F.when(F.col("draws") > NARROW, 1 + _draw(key, 0, 223)).otherwise(240 + _draw(key, 0, 15))
     ip = F.concat_ws(".", first.cast("string"), *[_draw(key, k, 256).cast("string") for k in (1, 2, 3)])
 
+    body = F.substring(spelled(F.col("identity")), 1, 15)
+    card = F.concat(body, F.get(F.filter(F.split(F.lit("0,1,2,3,4,5,6,7,8,9"), ","), lambda last: _checks(F.concat(body, last))), F.lit(0)))
+
     def name(script: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         drawn = F.transform(F.sequence(F.lit(1), 2 + F.floor(F.col("draws") / 2).cast("int")), lambda i: F.get(syllables, _draw(key, i, len(SYLLABLES[script]))))
@@ -118,6 +131,7 @@ def replacement(key: str) -> Column:
     return (
         F.when(F.col("kind") == "email", email)
         .when(F.col("kind") == "ip", ip)
+        .when(F.col("kind") == "card", card)
         .when(F.col("kind").isin("f", "m", "family"), F.when(F.col("identity").rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
         .otherwise(spelled(F.col("identity")))
     )
@@ -174,7 +188,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     equal results.  An empty table gives an empty result.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "personal")
-    row_key = lambda text: F.xxhash64(text)
     found = docs.select(F.md5("text").alias("row_key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
     found.where(F.size("found") > 0).groupBy("row_key").agg(F.first("found").alias("found")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found").select("row_key", F.posexplode("found").alias("at", "match"))
@@ -182,7 +195,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     parts = found.select("match").distinct().select("match", F.posexplode(parts_of(F.col("match"))).alias("part", "own")).select("match", "part", "own.*")
     parts = parts.withColumn("identity", identity(F.col("kind"), F.col("value")))
     new = distinct_replacements(parts.where("kind IS NOT NULL"), key)
-    text = F.when(F.col("kind").isNull(), F.col("value")).when(F.col("kind") == "number", in_format_of(F.col("value"), F.col("new")))
+    text = F.when(F.col("kind").isNull(), F.col("value")).when(F.col("kind").isin("number", "card"), in_format_of(F.col("value"), F.col("new")))
     text = text.when((F.col("kind") == "email") & (F.col("value") == F.upper("value")), F.upper("new")).otherwise(F.col("new"))
     name = F.when(F.col("kind").isin("f", "m", "family"), F.struct((F.col("kind") != "family").alias("given"), "value", "new"))
     whole = parts.join(new, ["kind", "identity"], "left").select("match", F.struct("part", text.alias("text")).alias("own"), name.alias("name"))

@@ -70,6 +70,17 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sum(len(shards) > 1 for shards in texts.values()) <= 1  # null and empty texts have one checksum
 
 
+def test_sources_with_one_beginning_lie_in_few_shards(spark):
+    rng = random.Random(6)
+    rows = [(k, f"{k} " * rng.randint(1, 200), "en", f"https://www.host{k % 8}.example/") for k in range(4000)]
+    rows += [(k, "long text " * 900 + str(k), "en", f"https://www.host{k % 8}.example/") for k in range(4000, 4080)]  # above a hundredth of a shard
+    source = {row[0]: row[3] for row in rows}
+    shards = defaultdict(set)
+    for row in sharding.kd_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=8).collect():
+        shards[source[row.doc_id]].add(row.shard)
+    assert sum(map(len, shards.values())) <= 8 * 4
+
+
 def test_a_text_larger_than_a_shard_is_cut(spark):
     frame = spark.createDataFrame([(k, "same" * 50, "a", "b") for k in range(900)] + [(k, f"t{k}" * 20, "a", "b") for k in range(900, 1500)], "doc_id long, text string, lang string, source string")
     sizes = Counter()
@@ -85,13 +96,21 @@ def test_masks_find_every_overlap(words, changed):
         assert any(not any(at + k in gone for k in mask) for mask in decontamination.MASKS for at in range(words - mask[-1]))
 
 
-@pytest.mark.parametrize("words", range(5, 15))
-def test_short_items_are_found_with_every_allowed_change(words):
-    item = [f"w{k}" for k in range(words)]
-    index = decontamination.SeedIndex([(1, " ".join(item))])
-    for gone in combinations(range(1, words - 1), words // 5):
-        text = " ".join(["before", *("other" if k in gone else word for k, word in enumerate(item)), "after"])
-        assert [leak[:3] for leak in index.leaks(decontamination.word_numbers(text), 13, 0.8)] == [(1, 1, words)]
+def test_short_items_are_found_with_every_allowed_change(spark):
+    items = {n: [f"w{n}-{k}".replace("-", "x") for k in range(n)] for n in range(5, 15)}
+    texts = [
+        (n, " ".join(["before", *("other" if k in gone else word for k, word in enumerate(item)), "after"]))
+        for n, item in items.items() for gone in combinations(range(1, n - 1), n // 5)
+    ]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.leaked_items(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert Counter((r.doc_id, r.item_id, r.start, r.words) for r in found) == Counter((n, n, 1, n) for n, _ in texts)
+
+
+def test_the_shortest_items_leak_as_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "Forty-two!"), (2, "The answer is forty-two."), (3, "no"), (3, "No."), (4, None), (5, "42")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "forty two"), (8, "no"), (9, ""), (9, None)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, benchmark).collect()) == [(1, 7), (3, 8), (3, 8)]
 
 
 def test_longest_overlap_equals_trying_all():
@@ -103,8 +122,7 @@ def test_longest_overlap_equals_trying_all():
         assert length == best and (not best or np.isclose(share, equal[start : start + length].mean()))
 
 
-def test_leaks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 60)  # several passes
+def test_leaks(spark):
     rng = random.Random(4)
     prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
     items = [prose(n) for n in (40, 16, 8, 3, 25)]
@@ -119,10 +137,10 @@ def test_leaks(spark, monkeypatch):
     frame = spark.createDataFrame([(k, v, "x") for k, v in docs.items()], "item_id long, text string, words string").withColumn("doc_id", frame_id())
     benchmark = spark.createDataFrame([(k, join(v)) for k, v in enumerate(items)] + [(9, None), (10, "")], "item_id long, text string")
     found = {(row.doc_id, row.item_id): row for row in decontamination.leaked_items(frame, benchmark).collect()}
-    assert found.keys() == {(0, 0), (1, 0), (2, 1), (3, 2), (9, 4), (9, 1)}
+    assert found.keys() == {(0, 0), (1, 0), (2, 1), (3, 2), (4, 3), (9, 4), (9, 1)}
     assert (found[0, 0].start, found[0, 0].words, found[0, 0].similarity) == (50, 40, 1.0)
     clean = decontamination.drop_leaked(frame, benchmark)
-    assert clean.columns == frame.columns and sorted(row.doc_id for row in clean.collect()) == [4, 5, 6, 7, 8]
+    assert clean.columns == frame.columns and sorted(row.doc_id for row in clean.collect()) == [5, 6, 7, 8]
     assert decontamination.leaked_items(frame, benchmark.where("false")).count() == 0
 
 
@@ -159,6 +177,18 @@ def test_personal_data(spark):
     assert surrogates.replace_personal_data(frame.where("false"), "key").count() == 0
 
 
+def test_numbers_keep_their_identity_and_their_check_digit(spark):
+    # The numbers are made up for the test.
+    texts = ["+12435555526 or +1 243 555 5526, +35312345678 or +353 1 234 5678", "4417744280351547 but 4417744280351548"]
+    new = {row.doc_id: row.text for row in surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    for one, other in zip(*[iter(re.split(" or |, ", new[0]))] * 2):
+        assert re.sub(r"\D", "", one) == re.sub(r"\D", "", other)
+    assert re.fullmatch(r"\+1\d{10} or \+1 .*, \+353\d{8} or \+353 .*", new[0]) and "2435555526" not in new[0]
+    card, other = new[1].split(" but ")
+    digits = [int(d) * (2 - k % 2) for k, d in enumerate(card)]
+    assert other == "4417744280351548" and card != "4417744280351547" and sum(d - 9 * (d > 9) for d in digits) % 10 == 0
+
+
 def test_a_name_is_replaced_wherever_its_text_repeats_it(spark):
     # The people are made up for the test.
     texts = [
