@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from playrec.operators.dedup import dedup_by_key, nulls_last
@@ -12,19 +14,20 @@ def catalog_labels(catalog: DataFrame) -> DataFrame:
     return catalog.select("steam_appid", "name", "header_image")
 
 
-def label_popular(top: DataFrame, catalog: DataFrame) -> DataFrame:
+def label_popular(top: DataFrame, catalog: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Left join of the top games (``game_id, play_time``) to the catalog.
 
     ``top`` holds at most k rows, so its ids are broadcast to cut the catalog
     down in a semi join before the outer join; then exact repeat result rows
     are removed.  An unknown game
-    keeps its place with NULL name, id and image.
+    keeps its place with NULL name, id and image.  Columns of ``top`` named in
+    ``also`` are kept.
     """
     kept = F.broadcast(top.select(F.col("game_id").alias("steam_appid")))
     labels = catalog_labels(catalog).join(kept, "steam_appid", "left_semi")
     joined = top.join(labels, top.game_id == labels.steam_appid, "left")
     return joined.select(
-        "name", F.col("play_time").alias("ranks"), "steam_appid", "header_image"
+        "name", F.col("play_time").alias("ranks"), "steam_appid", "header_image", *also
     ).dropDuplicates()
 
 

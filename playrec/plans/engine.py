@@ -91,15 +91,19 @@ def release(topics: dict[str, DataFrame]) -> None:
         df.unpersist()
 
 
+def land_records(records: DataFrame, landed_root: str, topic: str) -> None:
+    """Add records to a landed topic: JSON lines in one folder per topic and partition."""
+    line = F.to_json(F.struct(*records.columns), JSON_OPTIONS)
+    partition = F.pmod(F.xxhash64(line), F.lit(LANDED_PARTITIONS)).cast("int")
+    rows = records.select(line.alias("value"), partition.alias("partition"))
+    rows.write.mode("append").partitionBy("partition").text(topic_path(landed_root, topic))
+
+
 def land_tables(spark: SparkSession, root: str, landed_root: str) -> None:
-    """Write the engine's tables as landed topics: JSON lines in one folder per topic and partition."""
+    """Write the engine's tables as landed topics."""
     tables = Tables(spark, root)
     for topic in ENGINE_TOPICS:
-        df = getattr(tables, topic)
-        line = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
-        partition = F.pmod(F.xxhash64(line), F.lit(LANDED_PARTITIONS)).cast("int")
-        rows = df.select(line.alias("value"), partition.alias("partition"))
-        rows.write.partitionBy("partition").text(topic_path(landed_root, topic))
+        land_records(getattr(tables, topic), landed_root, topic)
 
 
 def batch_engine_run(spark: SparkSession, root: str) -> DataFrame:

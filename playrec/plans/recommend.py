@@ -18,6 +18,7 @@ from playrec.operators import factors as M
 from playrec.operators.dedup import dedup_by_key, dedup_rows, nulls_last
 from playrec.operators.joins import label_recommendations as label_ranked
 from playrec.operators.ranking import top_k_per_group
+from playrec.operators.reasons import recommendation_reasons as reasons_of
 from playrec.operators.unnest import flatten_games
 from playrec.plans.interactions import ModelInput
 from playrec.plans.leaderboards import friend_totals_of
@@ -242,3 +243,11 @@ def friend_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataF
     t = Tables(spark, root)
     mi = ModelInput(dedup_rows(t.user_idx), t.user_recently_played_games)
     return friend_recommendations_of(implicit_model(mi), mi.index, t.user_friend_list, t.user_owned_games, k)
+
+
+def recommendation_reasons(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each user's k recommended games, how much every game that they play adds to the rating."""
+    mi = ModelInput.of(spark, root)
+    plays = mi.positive.where("appid IS NOT NULL")
+    reasons = reasons_of(implicit_model(mi), plays, k)
+    return reasons.join(mi.index, "user_idx").select("user_id", "rank", "appid", "played_appid", "contribution")
