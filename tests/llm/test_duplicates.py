@@ -9,6 +9,7 @@ import xxhash
 
 from playrec.llm import line_dedup, simhash
 from playrec.llm.components import connected_components
+from playrec.llm.key_filter import parted_by_keys
 from playrec.operators import similar_sets
 
 
@@ -142,3 +143,12 @@ def test_pairs_among_many_lines_of_one_kind_are_found(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = {row.doc_id: row.text for row in line_dedup.dedup_lines(docs).collect()}
     assert found == plain_lines(list(enumerate(lines)))
+
+
+def test_rows_are_parted_by_keys_without_loss(spark):
+    rows = spark.createDataFrame([(k, f"t{k}") for k in [*range(-50, 50), None, None, 7]], "id long, text string")
+    likely, others = parted_by_keys(rows, spark.createDataFrame([(7,), (-3,)], "id long"), "id")
+    assert sorted(r.text for r in likely.collect()) == ["t-3", "t7", "t7"]
+    assert likely.count() + others.count() == 103 and others.where("id IS NULL").count() == 2
+    likely, others = parted_by_keys(rows, rows.where("false"), "id")
+    assert likely.count() == 0 and others.count() == 103
