@@ -9,15 +9,21 @@ and copies the matching rows of the other side once per sub-key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playrec.session import work_dir
 
 SALT, PARTS = "_salt", "_parts"
 
 
+def tasks_for(spark: SparkSession, rows: float | None, rows_per_task: int) -> int:
+    """How many tasks to deal ``rows`` to, for steps whose rows become many more than Spark can see beforehand."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil((rows or 0) / rows_per_task))
+
+
 def heavy_keys(df: DataFrame, keys: Sequence[str], part_rows: int = 100_000) -> DataFrame:
     """Keys with more than ``part_rows`` rows, and the ``parts`` that hold so many each.
 

@@ -35,3 +35,10 @@ def test_pairs_equal_a_comparison_of_all(spark, monkeypatch, similarity, part):
     assert {(r["a"], r["b"]): r["similarity"] for r in got} == want
     grouped = S.similar_sets(rows.selectExpr("*", "id div 3 AS group"), similarity).collect()
     assert {(r["a"], r["b"]) for r in grouped} == {(a, b) for a, b in want if a // 3 != b // 3}
+
+
+def test_sets_with_little_in_common_are_not_kept_as_pairs(spark):
+    rows = [(k, ["shared", *(f"{k}-{n // 2 if k % 2 else n}" for n in range(0, 40, 2))]) for k in range(100)]
+    rows = [(k, [*pieces, *(f"pair {k // 2} {n}" for n in range(3))]) for k, pieces in rows]
+    sets = spark.createDataFrame(rows, "id long, pieces array<string>")
+    assert S.likely_pairs(sets, 0.2).count() == 0 and S.similar_sets(sets, 0.05).count() >= 50
