@@ -133,7 +133,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int =
     pieces = documents.where("size > 0").select("doc_id", "source_no", "begins", "size", F.explode(F.expr(reach)).alias("block"))
     first = F.expr(f"greatest(block * {BLOCK} - begins, 0)")
     pieces = pieces.withColumn("first", first).withColumn("words", F.expr(f"least((block + 1) * {BLOCK} - begins, size) - first"))
-    spans = slots.join(pieces, ["source_no", "block"])
+    # The slots come from few rows, so Spark would take them for a small table and broadcast them.
+    spans = slots.hint("merge").join(pieces, ["source_no", "block"])
     return Mixture(documents, spans.select("shard", "slot", "doc_id", "first", "words", "source_no", "begins"))
 
 

@@ -98,6 +98,12 @@ def test_spans_fill_the_blocks_they_were_cut_from(mixed):
         assert max(counts) - min(counts) <= 1
 
 
+def test_slots_are_not_broadcast(mixed, capsys):
+    _, _, mix = mixed
+    mix.spans.explain()
+    assert re.search(r"SortMergeJoin \[source_no#\d+L?, block#", capsys.readouterr().out)
+
+
 def test_same_mix_again(spark, mixed):
     docs, weights, mix = mixed
     again = mixing.mix_sources(docs.repartition(5, F.rand(3)), weights)
