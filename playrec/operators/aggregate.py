@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from dataclasses import dataclass
 
-from playrec.operators.skew import heavy_keys, salted_join
+from pyspark.sql import Column, DataFrame, functions as F
+
+from playrec.operators.skew import heavy_keys, salted_join, tasks_for
 from playrec.operators.unnest import flatten_games
 
+#: Friend links whose libraries one task unpacks and sums, about.
+LINKS_PER_TASK = 50_000
+
+
+@dataclass(frozen=True)
+class Taste:
+    """Vectors whose dot product scores a game for a user.
+
+    ``users`` has ``user_id`` and ``features``, ``games`` has ``appid`` and ``features``, each of ``rank`` numbers.
+    """
+
+    users: DataFrame
+    games: DataFrame
+    rank: int
+
+
+def dot(a: Column, b: Column, rank: int) -> Column:
+    """The dot product of the first ``rank`` numbers of two arrays, in double precision."""
+    return sum((a[i].cast("double") * b[i].cast("double") for i in range(rank)), F.lit(0.0))
+
 
 def playtime_by_game(owned: DataFrame) -> DataFrame:
     """``appid, play_time, owners`` over every element of every library row.
@@ -37,6 +59,7 @@ def playtime_by_friends(
     owned: DataFrame,
     heavy_from: DataFrame | None = None,
     part_rows: int = 100_000,
+    taste: Taste | None = None,
 ) -> DataFrame:
     """``user_id, appid, play_time, friend_count`` over friends' libraries.
 
@@ -50,6 +73,13 @@ def playtime_by_friends(
     ``friend_id`` column whose per-friend counts are at least the number of
     users listing that friend (the raw unnested lists, say), so the aggregated
     links are not computed twice; without it they are counted on the links.
+
+    A library travels along a link as one row, and is unpacked where all of a
+    user's friends have come together.  The result is dealt by user, so further
+    steps for each user need no shuffle.
+
+    With ``taste``, only users and games with vectors take part, and ``score`` is
+    added.  Games are scored where libraries meet links, so no vectors travel on.
     """
     links = (
         edges.where(F.col("friend_id").isNotNull())
@@ -57,6 +87,12 @@ def playtime_by_friends(
         .agg(F.count(F.lit(1)).alias("mult"))
     )
     libraries = library_totals(owned.where(F.col("steamid").isNotNull())).withColumnRenamed("steamid", "friend_id")
+    game = ["appid", "play_time"]
+    if taste is not None:
+        links = links.join(taste.users.select("user_id", F.col("features").alias("uf")), "user_id")
+        libraries = salted_join(libraries, taste.games.select("appid", F.col("features").alias("gf")), ["appid"], spread_by=["friend_id"])
+        game.append("gf")
+    libraries = libraries.groupBy("friend_id").agg(F.collect_list(F.struct(*game)).alias("games"))
     heavy = None
     if heavy_from is not None:
         heavy = heavy_keys(heavy_from.where(F.col("friend_id").isNotNull()), ["friend_id"], part_rows)
@@ -69,7 +105,16 @@ def playtime_by_friends(
         part_rows=part_rows,
         heavy=heavy,
     )
-    return joined.groupBy("user_id", "appid").agg(
+    tasks = tasks_for(edges.sparkSession, (edges if heavy_from is None else heavy_from).count(), LINKS_PER_TASK)
+    if taste is None:
+        dealt = joined.select("user_id", "mult", "games").repartition(tasks, "user_id")
+        plays = dealt.select("user_id", "mult", F.explode("games").alias("g")).select("user_id", "mult", "g.*")
+    else:
+        plays = joined.select("user_id", "mult", "uf", F.explode("games").alias("g"))
+        score = dot(F.col("uf"), F.col("g.gf"), taste.rank).alias("score")
+        plays = plays.select("user_id", "mult", "g.appid", "g.play_time", score).repartition(tasks, "user_id")
+    return plays.groupBy("user_id", "appid").agg(
         F.sum(F.col("mult") * F.col("play_time")).alias("play_time"),
         F.sum("mult").alias("friend_count"),
+        *([] if taste is None else [F.max("score").alias("score")]),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from playrec.operators.aggregate import library_totals, playtime_by_friends, playtime_by_game
+from playrec.operators.aggregate import Taste, library_totals, playtime_by_friends, playtime_by_game
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.joins import label_friend_games, label_popular
 from playrec.operators.ranking import top_games
@@ -83,11 +83,14 @@ SELECT steamid, CAST(rank AS INTEGER) AS rank, appid, play_time FROM ranked WHER
 """
 
 
-def friend_totals_of(friend_list: DataFrame, owned: DataFrame, users: DataFrame | None = None, distinct: bool = False) -> DataFrame:
+def friend_totals_of(
+    friend_list: DataFrame, owned: DataFrame, users: DataFrame | None = None, distinct: bool = False, taste: Taste | None = None
+) -> DataFrame:
     """``user_id, appid, play_time, friend_count`` over friends' deduplicated libraries.
 
     With ``users``, only their lists and their friends' libraries are
     deduplicated and summed.  ``distinct`` says that neither table has repeated rows.
+    ``taste`` adds scores, as in :func:`playtime_by_friends`.
     """
     if users is not None:
         wanted = users.select(F.col("user_id").alias("steamid"))
@@ -97,7 +100,7 @@ def friend_totals_of(friend_list: DataFrame, owned: DataFrame, users: DataFrame
     heavy_from = friend_edges(friend_list)
     if not distinct:
         friend_list, owned = dedup_rows(friend_list), dedup_rows(owned)
-    return playtime_by_friends(friend_edges(friend_list), owned, heavy_from=heavy_from)
+    return playtime_by_friends(friend_edges(friend_list), owned, heavy_from=heavy_from, taste=taste)
 
 
 def friend_playtime_totals(spark: SparkSession, root: str) -> DataFrame:
