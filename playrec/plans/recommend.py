@@ -11,10 +11,11 @@ when users are added.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playrec.operators import extract as X
 from playrec.operators import factors as M
+from playrec.operators.aggregate import Taste
 from playrec.operators.dedup import dedup_by_key, dedup_rows, nulls_last
 from playrec.operators.joins import label_recommendations as label_ranked
 from playrec.operators.ranking import top_k_per_group
@@ -201,12 +202,6 @@ def similar_games(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return M.similar_items(implicit_model(ModelInput.of(spark, root)), k)
 
 
-def dot(a: str, b: str) -> Column:
-    """The dot product of two equal-length float arrays, in double precision, JVM-side."""
-    products = F.zip_with(F.col(a), F.col(b), lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
 def friend_recommendations_of(
     model: ALSModel, index: DataFrame, friend_list: DataFrame, owned: DataFrame, k: int = 10
 ) -> DataFrame:
@@ -215,23 +210,13 @@ def friend_recommendations_of(
     Candidates are all games in the user's friends' deduplicated libraries;
     each is scored by the user's and the game's factors and the k best are
     kept, ties by smaller appid.  Users or games without factors give no
-    row.  The candidate table is as large as the friends' leaderboard
-    before its cut; scoring is a column expression on it, and the per-user
-    cut runs map-side before the shuffle.
+    row.  Games are scored where the friends' libraries meet the links, so
+    the vectors are not shuffled with every candidate.
     """
+    users = model.userFactors.select(F.col("id").cast("long").alias("user_idx"), "features").join(index, "user_idx", "inner")
+    games = model.itemFactors.select(F.col("id").cast("long").alias("appid"), "features")
     # Only users with factors get candidates, so friends' lists of the rest are never unnested.
-    candidates = friend_totals_of(friend_list, owned, index.select("user_id")).select(
-        "user_id", "appid", F.col("play_time").alias("friends_play_time")
-    )
-    users = model.userFactors.select(F.col("id").cast("long").alias("user_idx"), F.col("features").alias("uf")).join(
-        index, "user_idx", "inner"
-    )
-    games = model.itemFactors.select(F.col("id").cast("long").alias("appid"), F.col("features").alias("gf"))
-    scored = (
-        candidates.join(users, "user_id", "inner")
-        .join(games, "appid", "inner")
-        .select("user_id", "appid", "friends_play_time", dot("uf", "gf").alias("score"))
-    )
+    scored = friend_totals_of(friend_list, owned, index.select("user_id"), taste=Taste(users, games, model.rank)).withColumnRenamed("play_time", "friends_play_time")
     order = [F.col("score").desc(), F.col("appid").asc()]
     return top_k_per_group(scored, ["user_id"], order, k, "rank").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "appid", "score", "friends_play_time"
