@@ -4,8 +4,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from playrec.operators import aggregate
 from playrec.operators.aggregate import playtime_by_friends
 from playrec.operators.skew import heavy_keys, salted_join
+from playrec.plans import social
 
 
 def _skewed_links(spark):
@@ -79,3 +81,13 @@ def test_friend_totals_with_heavy_friend_match_brute_force(spark):
     got = playtime_by_friends(links, owned, heavy_from=links, part_rows=25).collect()
     assert {(r["user_id"], r["appid"]): r["friend_count"] for r in got} == dict(expected_n)
     assert {(r["user_id"], r["appid"]): r["play_time"] or 0 for r in got} == dict(expected_pt)
+
+
+def test_tasks_follow_the_number_of_links(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "LINKS_PER_TASK", 10)
+    monkeypatch.setattr(social, "LINKS_PER_TASK", 10)
+    links = _skewed_links(spark)
+    owned = spark.createDataFrame([("hot", [(10, 5)])], "steamid string, games array<struct<appid:int, playtime_forever:long>>")
+    assert playtime_by_friends(links, owned).rdd.getNumPartitions() >= 30
+    lists = links.selectExpr("user_id AS steamid", "array(named_struct('steamid', friend_id)) AS friends")
+    assert social.suggested_friends_of(lists).rdd.getNumPartitions() >= 30
