@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from playrec.operators.skew import heavy_keys, salted_join, tasks_for
+from playrec.operators.skew import salted_join, tasks_for
 from playrec.operators.unnest import flatten_games
+from playrec.session import work_dir
 
 #: Friend links whose libraries one task unpacks and sums, about.
 LINKS_PER_TASK = 50_000
+#: Games of friends' libraries that one task joins to links, or unpacks and sums, about.
+GAMES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,8 @@ def playtime_by_friends(
     libraries are first reduced to ``(user, friend, multiplicity)`` and
     ``(friend, appid, total)``; the join then runs once per distinct pair and
     the multiplicity scales the friend's total.  Friends that many users list
-    are spread over several tasks, each with about ``part_rows`` of their links.
+    are spread over several tasks, each with about ``part_rows`` of their links,
+    or fewer if their library is large.
     They are counted on ``heavy_from``, a
     ``friend_id`` column whose per-friend counts are at least the number of
     users listing that friend (the raw unnested lists, say), so the aggregated
@@ -93,19 +97,19 @@ def playtime_by_friends(
         libraries = salted_join(libraries, taste.games.select("appid", F.col("features").alias("gf")), ["appid"], spread_by=["friend_id"])
         game.append("gf")
     libraries = libraries.groupBy("friend_id").agg(F.collect_list(F.struct(*game)).alias("games"))
-    heavy = None
-    if heavy_from is not None:
-        heavy = heavy_keys(heavy_from.where(F.col("friend_id").isNotNull()), ["friend_id"], part_rows)
-    joined = salted_join(
-        links,
-        libraries,
-        ["friend_id"],
-        "inner",
-        spread_by=["user_id"],
-        part_rows=part_rows,
-        heavy=heavy,
-    )
-    tasks = tasks_for(edges.sparkSession, (edges if heavy_from is None else heavy_from).count(), LINKS_PER_TASK)
+    spark, folder = edges.sparkSession, work_dir(edges.sparkSession, "friend-libraries")
+    libraries.write.parquet(f"{folder}/libraries")
+    libraries = spark.read.parquet(f"{folder}/libraries")
+    # Each link brings a whole library, so the work grows with both.
+    listed = (links if heavy_from is None else heavy_from).groupBy("friend_id").agg(F.count("*").alias("links"))
+    brought = listed.join(libraries.select("friend_id", F.size("games").alias("size")), "friend_id").selectExpr("friend_id", "links", "links * size AS games")
+    brought.write.parquet(f"{folder}/brought")
+    brought = spark.read.parquet(f"{folder}/brought")
+    parts = F.ceil(F.greatest(F.col("links") / part_rows, F.col("games") / GAMES_PER_TASK)).cast("int")
+    heavy = brought.select("friend_id", parts.alias("parts")).where("parts > 1")
+    unpacking = tasks_for(spark, brought.agg(F.sum("games")).first()[0], GAMES_PER_TASK)
+    joined = salted_join(links, libraries, ["friend_id"], "inner", spread_by=["user_id"], heavy=heavy, tasks=unpacking)
+    tasks = max(unpacking, tasks_for(spark, (edges if heavy_from is None else heavy_from).count(), LINKS_PER_TASK))
     if taste is None:
         dealt = joined.select("user_id", "mult", "games").repartition(tasks, "user_id")
         plays = dealt.select("user_id", "mult", F.explode("games").alias("g")).select("user_id", "mult", "g.*")

@@ -41,6 +41,7 @@ def salted_join(
     spread_by: Sequence[str] | None = None,
     part_rows: int = 100_000,
     heavy: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``big.join(other, keys, how)`` with the heavy keys of ``big`` spread out.
 
@@ -49,7 +50,8 @@ def salted_join(
     ``heavy`` gives the heavy keys and their ``parts`` when a cheaper input
     than ``big`` can find them; otherwise they are counted on ``big``.  They
     are written to the shared checkpoint folder, and their size there decides
-    whether Spark broadcasts them.  Only inner and left joins are supported,
+    whether Spark broadcasts them.  ``tasks`` deals the rows to so many tasks, for
+    joins whose result is much larger than what goes in.  Only inner and left joins are supported,
     the ones where copying the other side is harmless.
     """
     if how not in ("inner", "left"):
@@ -60,9 +62,11 @@ def salted_join(
     heavy.select(*keys, F.col("parts").alias(PARTS)).write.parquet(folder)
     heavy = big.sparkSession.read.parquet(folder)
     if heavy.isEmpty():
-        return big.join(other, keys, how)
+        return (big if tasks is None else big.repartition(tasks, *keys)).join(other, keys, how)
     parts = F.coalesce(PARTS, F.lit(1))
     spread = [F.col(c) for c in (spread_by or [c for c in big.columns if c not in keys])]
     dealt = big.join(heavy, keys, "left").withColumn(SALT, F.pmod(F.xxhash64(*spread), parts).cast("int")).drop(PARTS)
     copied = other.join(heavy, keys, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1))).drop(PARTS)
+    if tasks is not None:
+        dealt = dealt.repartition(tasks, *keys, SALT)
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)

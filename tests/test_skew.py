@@ -91,3 +91,14 @@ def test_tasks_follow_the_number_of_links(spark, monkeypatch):
     assert playtime_by_friends(links, owned).rdd.getNumPartitions() >= 30
     lists = links.selectExpr("user_id AS steamid", "array(named_struct('steamid', friend_id)) AS friends")
     assert social.suggested_friends_of(lists).rdd.getNumPartitions() >= 30
+
+
+def test_tasks_follow_the_games_that_links_bring(spark, monkeypatch):
+    monkeypatch.setattr(aggregate, "GAMES_PER_TASK", 100, raising=False)
+    links = _skewed_links(spark)
+    owned = spark.createDataFrame([("hot", [(n, n) for n in range(60)])], "steamid string, games array<struct<appid:int, playtime_forever:long>>")
+    totals = playtime_by_friends(links, owned)
+    assert totals.rdd.getNumPartitions() >= 50
+    listed = Counter(r["user_id"] for r in links.collect() if r["friend_id"] == "hot")
+    expected = {(user, n, n * times, times) for user, times in listed.items() for n in range(60)}
+    assert {tuple(r) for r in totals.select("user_id", "appid", "play_time", "friend_count").collect()} == expected
