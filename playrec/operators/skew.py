@@ -24,6 +24,15 @@ def tasks_for(spark: SparkSession, rows: float | None, rows_per_task: int) -> in
     return max(spark.sparkContext.defaultParallelism, math.ceil((rows or 0) / rows_per_task))
 
 
+def deal_rows(df: DataFrame) -> DataFrame:
+    """``df`` with its rows dealt to tasks by their content, for costly steps over tables stored in one piece.
+
+    Spark reads a row group of a Parquet file in one task, so a table with a
+    single one would go through all steps up to the next shuffle in that task.
+    """
+    return df.repartition(F.xxhash64(*df.columns))
+
+
 def heavy_keys(df: DataFrame, keys: Sequence[str], part_rows: int = 100_000) -> DataFrame:
     """Keys with more than ``part_rows`` rows, and the ``parts`` that hold so many each.
 

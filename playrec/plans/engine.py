@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playrec.operators.dedup import dedup_rows
+from playrec.operators.skew import deal_rows
 from playrec.plans.interactions import ModelInput
 from playrec.plans.leaderboards import default_friends_user, friend_popular_games_of, popular_games_of
 from playrec.plans.recommend import personal_recommendations_of
@@ -95,7 +96,7 @@ def land_records(records: DataFrame, landed_root: str, topic: str) -> None:
     """Add records to a landed topic: JSON lines in one folder per topic and partition."""
     line = F.to_json(F.struct(*records.columns), JSON_OPTIONS)
     partition = F.pmod(F.xxhash64(line), F.lit(LANDED_PARTITIONS)).cast("int")
-    rows = records.select(line.alias("value"), partition.alias("partition"))
+    rows = deal_rows(records).select(line.alias("value"), partition.alias("partition"))
     rows.write.mode("append").partitionBy("partition").text(topic_path(landed_root, topic))
 
 

@@ -8,6 +8,9 @@ from playrec.operators import aggregate
 from playrec.operators.aggregate import playtime_by_friends
 from playrec.operators.skew import heavy_keys, salted_join
 from playrec.plans import social
+from playrec.plans.engine import land_records
+
+FRIEND_LISTS = "steamid string, friends array<struct<steamid: string, relationship: string, friend_since: long>>"
 
 
 def _skewed_links(spark):
@@ -102,3 +105,17 @@ def test_tasks_follow_the_games_that_links_bring(spark, monkeypatch):
     listed = Counter(r["user_id"] for r in links.collect() if r["friend_id"] == "hot")
     expected = {(user, n, n * times, times) for user, times in listed.items() for n in range(60)}
     assert {tuple(r) for r in totals.select("user_id", "appid", "play_time", "friend_count").collect()} == expected
+
+
+def test_tables_stored_in_one_piece_are_worked_on_by_several_tasks(spark, tmp_path):
+    rows = [(f"u{i % 90}", [(f"f{i}", None, i)]) for i in range(100)] + [(None, None)] * 2
+    spark.createDataFrame(rows, FRIEND_LISTS).coalesce(1).write.parquet(f"{tmp_path}/whole")
+    whole = spark.read.parquet(f"{tmp_path}/whole")
+    # So few rows would be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_records(whole, f"{tmp_path}/landed", "user_friend_list")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "landed/user_friend_list/partition=0").glob("part-*"))) > 1
+    assert spark.read.text(f"{tmp_path}/landed/user_friend_list").count() == len(rows)
