@@ -8,6 +8,7 @@ from playrec.operators.aggregate import playtime_by_game
 from playrec.operators.dedup import dedup_rows
 from playrec.operators.joins import label_popular
 from playrec.operators.ranking import top_games
+from playrec.operators.skew import stored_evenly
 from playrec.plans.engine import Serving, land_records, load_landed_topics, release
 from playrec.plans.ingest import USER_TOPICS, ingest_catalog_of, ingest_users_of
 from playrec.plans.interactions import ModelInput
@@ -55,6 +56,7 @@ def refresh_after_crawl_of(
     with the same responses changes nothing.
     """
     spark, out = responses.sparkSession, out_dir.rstrip("/")
+    responses = stored_evenly(responses, "responses")
     ingest_users_of(responses, transport, f"{out}/records")
     catalog = ingest_catalog_of(responses, transport, f"{out}/records/game_detail", f"{out}/pending")
     for topic in USER_TOPICS:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playrec.operators import aggregate
 from playrec.operators.aggregate import playtime_by_friends
-from playrec.operators.skew import heavy_keys, salted_join
+from playrec.operators.skew import heavy_keys, salted_join, stored_evenly
 from playrec.plans import social
 from playrec.plans.engine import land_records
 
@@ -114,8 +114,10 @@ def test_tables_stored_in_one_piece_are_worked_on_by_several_tasks(spark, tmp_pa
     # So few rows would be put together again.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
+        copy = stored_evenly(whole, "friend-lists")
         land_records(whole, f"{tmp_path}/landed", "user_friend_list")
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(copy.inputFiles()) > 1 and Counter(map(repr, copy.collect())) == Counter(map(repr, whole.collect()))
     assert len(list((tmp_path / "landed/user_friend_list/partition=0").glob("part-*"))) > 1
     assert spark.read.text(f"{tmp_path}/landed/user_friend_list").count() == len(rows)
