@@ -33,11 +33,13 @@ def explicit_triples(mi: ModelInput) -> DataFrame:
     return mi.triples.where(F.col("appid").isNotNull() & F.col("playtime_forever").isNotNull())
 
 
-def implicit_model(mi: ModelInput, store: str | None = None) -> ALSModel:
-    """The implicit model over ``mi``; stored with its index under ``store`` when given."""
+def implicit_model(mi: ModelInput, store: str | None = None, plays: str | None = None) -> ALSModel:
+    """The implicit model over ``mi``; stored with its index under ``store`` when given, its training rows under ``plays``."""
     triples = mi.positive.persist()  # read for the check of ids and for training
     try:
         model = M.train_implicit(triples)
+        if plays is not None:
+            triples.write.parquet(plays)
     finally:
         triples.unpersist()
     if store is not None:
@@ -233,6 +235,7 @@ def friend_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataF
 def recommendation_reasons(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For each user's k recommended games, how much every game that they play adds to the rating."""
     mi = ModelInput.of(spark, root)
-    plays = mi.positive.where("appid IS NOT NULL")
-    reasons = reasons_of(implicit_model(mi), plays, k)
+    folder = work_dir(spark, "reasons-plays")
+    model = implicit_model(mi, plays=folder)
+    reasons = reasons_of(model, spark.read.parquet(folder).where("appid IS NOT NULL"), k)
     return reasons.join(mi.index, "user_idx").select("user_id", "rank", "appid", "played_appid", "contribution")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playrec.operators.factors import recommend_all, train_implicit
 from playrec.operators.reasons import recommendation_reasons
-from playrec.plans import forecast
+from playrec.plans import forecast, recommend
 from playrec.schemas import RECENT_HISTORY
 from playrec.sources.tables import Tables
 from tests.compare import data_dir
@@ -65,3 +65,9 @@ def test_reasons_add_up_to_the_rating(spark):
     for row in reasons[reasons["user_idx"] == 0].itertuples():
         want = sum((1 + 0.01 * p) * y[row.appid] @ np.linalg.solve(a, y[g]) for g, p in mine if g == row.played_appid)
         assert abs(row.contribution - want) < 1e-6
+
+
+def test_plays_are_read_from_what_the_model_was_trained_on(spark):
+    reasons = recommend.recommendation_reasons(spark, data_dir("sf0.001"))
+    assert not any("user_recently_played_games" in file for file in reasons.inputFiles())
+    assert reasons.select("user_id", "appid").distinct().count() > 0
